@@ -444,3 +444,68 @@ def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_value_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.latest_value_per_series(_backfill_facts(spark, tables_dir))
 
+
+
+# ------------------------------------------------------------- streaming
+
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedstar.streaming.star_stream import stream_feed
+
+    return stream_feed(spark, tables_dir, glob="sales_feed.parquet")
+
+
+def star_load_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedstar.streaming.star_stream import StreamingStarLoad, run_stream_load
+
+    t = _tables(spark, tables_dir)
+    w = _new_warehouse(spark, t, "star_load_stream")
+    loader = StreamingStarLoad(w, t.region_lookup(), LOAD_TIME)
+    run_stream_load(_feed_stream(spark, tables_dir), loader, w.root + "/../stream-checkpoint")
+    return w.facts()
+
+
+class StoppedStream(RuntimeError):
+    """Stops a streaming load inside a micro-batch."""
+
+
+def star_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedstar.streaming.star_stream import StreamingStarLoad, run_stream_load
+
+    t = _tables(spark, tables_dir)
+    w = _new_warehouse(spark, t, "star_stream_restart")
+    checkpoint = w.root + "/../stream-checkpoint"
+
+    def stop_between_facts_and_log(batch_id: int, step: str) -> None:
+        if step == "facts":
+            raise StoppedStream(f"stopped in batch {batch_id} after the fact write")
+
+    try:
+        run_stream_load(_feed_stream(spark, tables_dir), StreamingStarLoad(w, t.region_lookup(), LOAD_TIME, on_step=stop_between_facts_and_log), checkpoint)
+    except Exception:
+        pass
+    run_stream_load(_feed_stream(spark, tables_dir), StreamingStarLoad(w, t.region_lookup(), LOAD_TIME), checkpoint)
+    return w.facts()
+
+
+def stream_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedstar.streaming.stage_counts import read_stage_counts, run_stage_counts
+
+    root = work_folder(spark, "stream_stage_counts")
+    run_stage_counts(lambda: _feed_stream(spark, tables_dir), root + "/counts", root + "/checkpoints")
+    return read_stage_counts(spark, root + "/counts")
+
+
+def landing_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracts the feed's months into a landing folder, then watches it and
+    loads each file as it arrives; returns the load log after the stream."""
+    from feedstar.streaming.landing_stream import load_landing_stream
+    from feedstar.streaming.star_stream import StreamingStarLoad
+
+    t = _tables(spark, tables_dir)
+    w = _new_warehouse(spark, t, "landing_file_stream")
+    landing_dir = w.root + "/../landing"
+    cursor_free = Warehouse(spark, w.root + "/../extract-state").create()
+    extract_jobs.extract_backfill(cursor_free, t.sales_feed(), landing_dir, START_MONTH, LOAD_TIME)
+    loader = StreamingStarLoad(w, t.region_lookup(), LOAD_TIME, file_names="file")
+    load_landing_stream(spark, loader, landing_dir, w.root + "/../stream-checkpoint")
+    return w.log()

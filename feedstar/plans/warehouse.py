@@ -125,6 +125,10 @@ class Warehouse:
             self._write(df, table, "overwrite")
         return self.create()
 
+    def overwrite(self, table: str, df: DataFrame) -> None:
+        """Replaces a whole (small) table; ``df`` must not read the table."""
+        self._write(df, table, "overwrite")
+
     def append(self, table: str, df: DataFrame) -> None:
         """Appends rows, matched to the table's columns by name."""
         self._write(df, table, "append")
