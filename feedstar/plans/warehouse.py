@@ -17,6 +17,7 @@ types never depend on inference.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -143,8 +144,9 @@ class Warehouse:
         col = PARTITIONS[table]
         # The set of partitions written is observed during the write itself
         # (bounded: one value per partition), so the rows are computed once.
-        written = Observation(f"partitions_of_{table}")
-        observed = conform(df, SCHEMAS[table]).observe(written, F.collect_set(F.col(col)).alias("values"))
+        conformed = conform(df, SCHEMAS[table])
+        written = Observation(f"partitions_{table}_{uuid.uuid4().hex}")
+        observed = conformed.observe(written, F.collect_set(F.col(col)).alias("values"))
         (
             observed.repartition(F.col(col))
             .write.mode("overwrite")
@@ -152,7 +154,11 @@ class Warehouse:
             .partitionBy(col)
             .parquet(self.path(table))
         )
-        present = set(written.get.get("values") or [])
+        try:
+            present = set(written.get.get("values") or [])
+        except Exception:
+            # No metrics when the optimiser proved the input empty.
+            present = {r[0] for r in conformed.select(col).distinct().collect()}
         empty = [v for v in values if v not in present]
         if empty:
             self._clear_partitions(table, empty)
@@ -173,7 +179,8 @@ class Warehouse:
             for v in values:
                 if v is None:
                     continue
-                literal = f"CAST('{v}' AS {part_type.simpleString()})"
+                text = str(v).replace("'", "\\'")
+                literal = f"DATE'{text}'" if part_type.simpleString() == "date" else f"'{text}'"
                 self.spark.sql(
                     f"INSERT OVERWRITE TABLE {name} PARTITION (`{col}` = {literal}) SELECT {nothing} WHERE false"
                 )
