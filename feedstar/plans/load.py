@@ -23,7 +23,8 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.config import (
@@ -122,17 +123,17 @@ def star_load(
     spark = warehouse.spark
     ensure_checkpoint_dir(spark)
 
-    # The batch's periods are observed while its clean rows are materialised,
-    # so the batch is scanned once.  Malformed periods form one null period.
-    seen = Observation("batch_periods")
-    period = period_or_null(REF_DATE)
-    observed = batch.observe(
-        seen,
-        F.collect_set(period).alias("periods"),
-        F.max(F.when(period.isNull(), 1).otherwise(0)).alias("invalid"),
-    )
-    clean, _ = _materialise(with_keys(clean_batch(observed)))
-    lookup_small, lookup_rows = _materialise(lookup.select("name", "latitude", "longitude"))
+    # The batch's periods (one value per month; malformed periods form one
+    # null period).  Only the ref_date column is read.
+    period_rows = batch.select(period_or_null(REF_DATE).alias("period")).distinct().collect()
+    batch_periods = [r["period"] for r in period_rows]
+
+    # Clean rows depend only on the (immutable) batch, so a cached copy is
+    # safe to recompute; everything read from the warehouse is checkpointed
+    # before any write, so no lazy plan can read rows this load appends.
+    clean = with_keys(clean_batch(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    lookup_small = lookup.select("name", "latitude", "longitude")
+    lookup_rows = lookup_small.count()
     state = WarehouseState(
         region=_materialise(warehouse.region())[0],
         industry=_materialise(warehouse.industry())[0],
@@ -141,21 +142,18 @@ def star_load(
     )
     plan = plan_load(batch, lookup_small, state, load_time, mode, log_pairs, clean=clean, lookup_rows=lookup_rows)
 
-    # Every small result is materialised before anything is written, so no
-    # lazy plan can later read rows that this load appended.
-    for dim in (plan.adjustment, plan.region, plan.industry):
-        dim.new_rows, _ = _materialise(dim.new_rows)
-        dim.table, _ = _materialise(dim.table)
-        dim.available, _ = _materialise(dim.available)
-        dim.rejected, _ = _materialise(dim.rejected)
-    plan.months, n_months = _materialise(plan.months)
-    plan.log_rows, n_log = _materialise(plan.log_rows)
+    stored = {"adjustment": state.adjustment, "region": state.region, "industry": state.industry}
+    sizes = {}
+    for key, dim in (("adjustment", plan.adjustment), ("region", plan.region), ("industry", plan.industry)):
+        dim.new_rows, n_new = _materialise(dim.new_rows)
+        dim.available, sizes[key] = _materialise(dim.available)
+        dim.table = conform_dimension(stored[key], dim.new_rows)
+        sizes[key + "_new"] = n_new
+    n_log = plan.log_rows.count()
 
     # Facts and rejects read only the batch and the materialised dimensions;
     # with the dimension sizes known the joins broadcast them.
-    n_adj = plan.adjustment.table.count()
-    n_reg = plan.region.available.count()
-    n_ind = plan.industry.available.count()
+    n_adj, n_reg, n_ind = sizes["adjustment"], sizes["region"], sizes["industry"]
     plan.resolved = resolve_adjustment(staged_facts(clean), plan.adjustment.table, n_adj)
     plan.facts = accept_facts(plan.resolved, plan.region.available, plan.industry.available, n_reg, n_ind)
     load_batch = batch
@@ -172,13 +170,18 @@ def star_load(
             on_step(step)
 
     # 1. dimensions: only absent keys are appended
-    for table, dim in ((wh.REGION, plan.region), (wh.INDUSTRY, plan.industry), (wh.ADJUSTMENT, plan.adjustment)):
-        if dim.new_rows.count():
+    for table, key, dim in (
+        (wh.REGION, "region", plan.region),
+        (wh.INDUSTRY, "industry", plan.industry),
+        (wh.ADJUSTMENT, "adjustment", plan.adjustment),
+    ):
+        if sizes[key + "_new"]:
             warehouse.append(table, dim.new_rows)
     done("dimensions")
 
     # 2. facts: whole months replaced (or appended)
-    months = [r["date_sales"] for r in plan.months.collect()]
+    month_rows = plan.months.collect()
+    months = [r["date_sales"] for r in month_rows]
     if fact_mode == "replace":
         warehouse.replace_partitions(wh.FACTS, plan.facts, months)
     elif fact_mode == "append":
@@ -188,11 +191,10 @@ def star_load(
     done("facts")
 
     # 3. rejects: every period the batch holds is replaced
-    metrics = seen.get
     if mode == REPLAY:
-        periods = [r["period"] for r in plan.months.collect()]
+        periods = [r["period"] for r in month_rows]
     else:
-        periods = list(metrics.get("periods") or []) + ([None] if metrics.get("invalid") else [])
+        periods = batch_periods
     warehouse.replace_partitions(wh.REJECTS, plan.rejects, periods)
     done("rejects")
 
@@ -200,15 +202,22 @@ def star_load(
     if n_log:
         warehouse.append(wh.LOG, plan.log_rows)
     done("log")
+    clean.unpersist()
 
     rejected = plan.region.rejected.select(F.lit("region").alias("dimension"), "key", "reason").unionByName(
         plan.industry.rejected.select(F.lit("industry").alias("dimension"), F.col("key").cast("string"), "reason")
     )
     return LoadResult(
         months=sorted(str(r["period"]) for r in plan.months.collect()),
-        new_regions=plan.region.new_rows.count(),
-        new_industries=plan.industry.new_rows.count(),
-        new_adjustments=plan.adjustment.new_rows.count(),
+        new_regions=sizes["region_new"],
+        new_industries=sizes["industry_new"],
+        new_adjustments=sizes["adjustment_new"],
         rejected_keys=rejected,
         log_rows=n_log,
     )
+
+
+def conform_dimension(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Stored rows plus new rows, in the stored table's columns and types."""
+    cols = stored.columns
+    return stored.unionByName(new_rows.select(*[F.col(c).cast(stored.schema[c].dataType) for c in cols]))
