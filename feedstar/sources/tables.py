@@ -22,7 +22,7 @@ class TableSet:
 
     # The tables the loader works from.
     def sales_feed(self) -> DataFrame:
-        return self.read("sales_feed")
+        return spread(self.read("sales_feed"))
 
     def region_lookup(self) -> DataFrame:
         return self.read("region_lookup")
@@ -47,3 +47,17 @@ class TableSet:
 
     def cursor_history(self) -> DataFrame:
         return self.read("cursor_history")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the session has cores
+    (one small file, one row group) over all cores before the per-row work.
+
+    A large input already has at least that many splits and is returned as
+    is, so this never adds a shuffle at scale; filters and column pruning
+    still reach the scan through the round-robin repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
