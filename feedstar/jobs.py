@@ -507,5 +507,5 @@ def landing_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     cursor_free = Warehouse(spark, w.root + "/../extract-state").create()
     extract_jobs.extract_backfill(cursor_free, t.sales_feed(), landing_dir, START_MONTH, LOAD_TIME)
     loader = StreamingStarLoad(w, t.region_lookup(), LOAD_TIME, file_names="file")
-    load_landing_stream(spark, loader, landing_dir, w.root + "/../stream-checkpoint")
+    load_landing_stream(spark, loader, landing_dir, w.root + "/../stream-checkpoint", files_per_trigger=64)
     return w.log()
