@@ -147,8 +147,13 @@ class Warehouse:
         conformed = conform(df, SCHEMAS[table])
         written = Observation(f"partitions_{table}_{uuid.uuid4().hex}")
         observed = conformed.observe(written, F.collect_set(F.col(col)).alias("values"))
+        # Range partitioning on the partition column and then the other
+        # columns keeps each partition's rows in few contiguous tasks (few
+        # files) while the sampled bounds split a heavy month over several
+        # tasks, so no task has to write a whole skewed month.
+        others = [c for c in observed.columns if c != col]
         (
-            observed.repartition(F.col(col))
+            observed.repartitionByRange(F.col(col), *[F.col(c) for c in others])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(col)
