@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 CODE_PATTERN = r" \[([^\]]*)\]"
 CODE_SPAN_PATTERN = r"(?s)(?U)\s* \[.*\]"
 OUTER_WHITESPACE = r"(?U)^\s+|\s+\z"
-TWO_DIGITS_AT_END = r"[0-9]{2}\z"
 
 
 def _c(col: str | Column) -> Column:
@@ -27,9 +26,23 @@ def extract_code(col: str | Column) -> Column:
     return F.when(c.rlike(CODE_PATTERN), F.regexp_extract(c, CODE_PATTERN, 1))
 
 
+# Unicode White_Space characters (what ``(?U)\s`` matches), for a fast test
+# of the first and last character before any regex runs.
+WHITESPACE = (
+    "\t", "\n", "\x0b", "\x0c", "\r", " ", "\x85", "\xa0", "\u1680",
+    *[chr(c) for c in range(0x2000, 0x200B)],
+    "\u2028", "\u2029", "\u202f", "\u205f", "\u3000",
+)
+
+
 def trim_text(col: str | Column) -> Column:
-    """Strips Unicode whitespace (tabs, no-break spaces too) from both ends."""
-    return F.regexp_replace(_c(col), OUTER_WHITESPACE, "")
+    """Strips Unicode whitespace (tabs, no-break spaces too) from both ends.
+
+    The regex only runs on text that starts or ends with whitespace; the
+    first and last characters are tested with a hash lookup."""
+    c = _c(col)
+    padded = F.substring(c, 1, 1).isin(*WHITESPACE) | F.substring(c, -1, 1).isin(*WHITESPACE)
+    return F.when(padded, F.regexp_replace(c, OUTER_WHITESPACE, "")).otherwise(c)
 
 
 def strip_code(col: str | Column) -> Column:
@@ -38,7 +51,12 @@ def strip_code(col: str | Column) -> Column:
     return trim_text(F.when(c.rlike(CODE_PATTERN), F.regexp_replace(c, CODE_SPAN_PATTERN, "")).otherwise(c))
 
 
+def has_two_digit_suffix(col: str | Column) -> Column:
+    """True when the last two characters are ASCII digits (null for null)."""
+    return F.right(_c(col), F.lit(2)).rlike(r"^[0-9]{2}\z")
+
+
 def key_suffix(col: str | Column) -> Column:
     """Integer of the last two characters when both are ASCII digits, else null."""
     c = _c(col)
-    return F.when(c.rlike(TWO_DIGITS_AT_END), F.right(c, F.lit(2)).cast("int"))
+    return F.when(has_two_digit_suffix(c), F.right(c, F.lit(2)).cast("int"))

@@ -209,7 +209,12 @@ def load_industry_dimension_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _plan_all(t: TableSet, mode: str = EARLIEST):
-    return plan_load(t.sales_feed(), t.region_lookup(), _state(t), LOAD_TIME, mode)
+    """The plan of loading the whole feed, for reports on its dimensions and
+    facts.  The clean rows feed several parts of the plan, so they are
+    checkpointed once instead of being recomputed by each."""
+    feed = t.sales_feed()
+    keyed = clean.with_keys(clean.clean_batch(feed)).checkpoint(eager=True)
+    return plan_load(feed, t.region_lookup(), _state(t), LOAD_TIME, mode, clean=keyed, with_log=False)
 
 
 def resolve_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

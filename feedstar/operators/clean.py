@@ -29,29 +29,34 @@ from feedstar.functions import (
     period_to_date,
     strip_code,
 )
-from feedstar.functions.labels import TWO_DIGITS_AT_END
+from feedstar.functions.labels import has_two_digit_suffix
 
 CHECKS = (REF_DATE, DGUID, VALUE)
 
 
-def failed_checks() -> F.Column:
-    """Array naming the failed checks ('ref_date', 'dguid', 'value'), in order."""
+def failed_checks(value_num: F.Column | None = None) -> F.Column:
+    """Array naming the failed checks ('ref_date', 'dguid', 'value'), in order.
+    ``value_num`` may pass the already parsed value."""
+    parsed = finite_number(VALUE) if value_num is None else value_num
     tests = {
         REF_DATE: ~is_period(REF_DATE),
-        DGUID: ~F.coalesce(F.col(DGUID).rlike(TWO_DIGITS_AT_END), F.lit(False)),
-        VALUE: finite_number(VALUE).isNull(),
+        DGUID: ~F.coalesce(has_two_digit_suffix(DGUID), F.lit(False)),
+        VALUE: parsed.isNull(),
     }
     return F.filter(F.array(*[F.when(tests[c], F.lit(c)) for c in CHECKS]), lambda x: x.isNotNull())
 
 
 def annotate(feed: DataFrame) -> DataFrame:
-    """The six load fields plus ``complete`` and ``reasons`` (failed checks of
-    a complete row, empty when well-formed).  Narrow: runs inside the scan's
-    stage, reading only the six columns."""
-    return feed.select(*LOAD_COLUMNS).select(
-        "*",
+    """The six load fields plus ``complete``, ``reasons`` (failed checks of a
+    complete row, empty when well-formed) and ``value_num`` (the parsed
+    value).  Narrow: runs inside the scan's stage, reading only the six
+    columns; the value is parsed once per row."""
+    parsed = feed.select(*LOAD_COLUMNS).withColumn("value_num", finite_number(VALUE))
+    return parsed.select(
+        *LOAD_COLUMNS,
         (~any_missing(LOAD_COLUMNS)).alias("complete"),
-        failed_checks().alias("reasons"),
+        failed_checks(F.col("value_num")).alias("reasons"),
+        "value_num",
     )
 
 
@@ -101,7 +106,7 @@ def wellformed_rows(feed: DataFrame) -> DataFrame:
     return (
         annotate(feed)
         .where(F.col("complete") & (F.size("reasons") == 0))
-        .select(REF_DATE, GEO, DGUID, ADJUSTMENT, NAICS, finite_number(VALUE).alias(VALUE))
+        .select(REF_DATE, GEO, DGUID, ADJUSTMENT, NAICS, F.col("value_num").alias(VALUE))
     )
 
 

@@ -76,6 +76,7 @@ def plan_load(
     log_pairs: DataFrame | None = None,
     clean: DataFrame | None = None,
     lookup_rows: int | None = None,
+    with_log: bool = True,
 ) -> LoadPlan:
     """Plans loading ``batch`` over ``state``.
 
@@ -97,8 +98,11 @@ def plan_load(
     resolved = resolve_adjustment(staged_facts(clean), adjustment.table)
     facts = accept_facts(resolved, region.available, industry.available)
     rejects = quarantine_rejects(batch, region.available, industry.available)
-    pairs = log_pairs if log_pairs is not None else default_log_pairs(months)
-    log_rows = new_log_rows(pairs, state.log, load_time)
+    if with_log:
+        pairs = log_pairs if log_pairs is not None else default_log_pairs(months)
+        log_rows = new_log_rows(pairs, state.log, load_time)
+    else:
+        log_rows = state.log.limit(0)
     return LoadPlan(clean, adjustment, region, industry, resolved, facts, rejects, months, log_rows)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.config import ADJUSTMENT, DGUID, GEO, NAICS, REF_DATE, VALUE
-from feedstar.functions import finite_number, period_or_null
+from feedstar.functions import period_or_null
 from feedstar.operators.clean import annotate, with_keys
 
 SIX = [REF_DATE, GEO, DGUID, ADJUSTMENT, NAICS, VALUE]
@@ -35,7 +35,7 @@ def _stage_queries(stream: DataFrame) -> dict[str, DataFrame]:
         F.count(F.when(F.col("complete") & (F.size("reasons") == 0), 1)).alias("wellformed_rows"),
     )
     good = a.where(F.col("complete") & (F.size("reasons") == 0)).select(
-        REF_DATE, GEO, DGUID, ADJUSTMENT, NAICS, finite_number(VALUE).alias(VALUE)
+        REF_DATE, GEO, DGUID, ADJUSTMENT, NAICS, F.col("value_num").alias(VALUE)
     )
     distinct = good.dropDuplicates(SIX).groupBy(F.col(REF_DATE).alias("period")).agg(
         F.count(F.lit(1)).alias("distinct_rows")
