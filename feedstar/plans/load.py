@@ -71,32 +71,38 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
-def _materialise(df: DataFrame) -> tuple[DataFrame, int]:
-    """Reliable checkpoint (cuts lineage) and its row count."""
+def _materialise(df: DataFrame, count: bool = True) -> tuple[DataFrame, int | None]:
+    """Reliable checkpoint (cuts lineage) and, if asked, its row count."""
     done = df.checkpoint(eager=True)
-    return done, done.count()
+    return done, (done.count() if count else None)
 
 
 def validate(plan: LoadPlan) -> None:
-    """Fails the load before any write when a key or width check fails."""
-    problems = []
+    """Fails the load before any write when a key or width check fails.
+
+    The three dimensions' key checks run as one job, and the width checks of
+    the new rows as another."""
+    keyed = None
     for label, table in (
         ("dim_province", plan.region.table),
         ("dim_naics", plan.industry.table),
         ("dim_seasonal_adjustment", plan.adjustment.table),
     ):
-        bad = check_primary_key(table, "id").limit(5).collect()
-        if bad:
-            problems.append(f"{label}: duplicate or null ids {[tuple(r) for r in bad]}")
-    widths = [
+        part = table.select(F.lit(label).alias("dimension"), F.col("id").cast("string").alias("id"))
+        keyed = part if keyed is None else keyed.unionByName(part)
+    problems = [
+        f"{r['dimension']}: id {r['id']!r} null or repeated"
+        for r in check_primary_key(keyed, ["dimension", "id"]).limit(5).collect()
+    ]
+    widths = None
+    for rows, w in (
         (plan.region.new_rows, {"name": REGION_NAME_WIDTH, "latitude": COORDINATE_WIDTH, "longitude": COORDINATE_WIDTH}),
         (plan.industry.new_rows, {"id": INDUSTRY_CODE_WIDTH, "name": INDUSTRY_NAME_WIDTH}),
         (plan.adjustment.new_rows, {"name": ADJUSTMENT_NAME_WIDTH}),
-    ]
-    for rows, w in widths:
-        bad = check_lengths(rows, w).limit(5).collect()
-        if bad:
-            problems.append(f"values over their widths: {[tuple(r) for r in bad]}")
+    ):
+        part = check_lengths(rows, w)
+        widths = part if widths is None else widths.unionByName(part)
+    problems += [f"{r['column_name']} {r['value']!r} is {r['length']} > {r['max_length']}" for r in widths.limit(5).collect()]
     if problems:
         raise IntegrityError("; ".join(problems))
 
@@ -135,10 +141,10 @@ def star_load(
     lookup_small = lookup.select("name", "latitude", "longitude")
     lookup_rows = lookup_small.count()
     state = WarehouseState(
-        region=_materialise(warehouse.region())[0],
-        industry=_materialise(warehouse.industry())[0],
-        adjustment=_materialise(warehouse.adjustment())[0],
-        log=_materialise(warehouse.log())[0],
+        region=_materialise(warehouse.region(), count=False)[0],
+        industry=_materialise(warehouse.industry(), count=False)[0],
+        adjustment=_materialise(warehouse.adjustment(), count=False)[0],
+        log=_materialise(warehouse.log(), count=False)[0],
     )
     plan = plan_load(batch, lookup_small, state, load_time, mode, log_pairs, clean=clean, lookup_rows=lookup_rows)
 
