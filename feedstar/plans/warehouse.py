@@ -113,10 +113,14 @@ class Warehouse:
         return self.read(CURSOR)
 
     def _write(self, df: DataFrame, table: str, mode: str) -> None:
-        w = conform(df, SCHEMAS[table]).write.mode(mode)
+        out = conform(df, SCHEMAS[table])
         if table in PARTITIONS:
-            w = w.partitionBy(PARTITIONS[table])
-        w.parquet(self.path(table))
+            col = PARTITIONS[table]
+            # Few files per partition, and a heavy partition still split.
+            out = out.repartitionByRange(F.col(col), *[F.col(c) for c in out.columns if c != col])
+            out.write.mode(mode).partitionBy(col).parquet(self.path(table))
+        else:
+            out.write.mode(mode).parquet(self.path(table))
 
     def adopt(self, tables: dict[str, DataFrame]) -> "Warehouse":
         """Writes existing warehouse contents (for example tables exported from
