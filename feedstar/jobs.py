@@ -163,6 +163,18 @@ def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.orphan_fact_keys(t.stored_facts(), t.stored_region(), t.stored_adjustment(), t.stored_industry())
 
 
+def dimension_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return checks.dimension_key_violations(
+        {
+            "dim_province": t.stored_region(),
+            "dim_naics": t.stored_industry(),
+            "dim_seasonal_adjustment": t.stored_adjustment(),
+            "dim_file_log": t.load_log(),
+        }
+    )
+
+
 def duplicate_stored_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["date_sales", "id_province", "id_seasonal", "id_naics", "value"]
     return checks.duplicate_rows(_tables(spark, tables_dir).stored_facts(), cols)

@@ -149,6 +149,16 @@ SELECT 'id_naics', id_naics, count(*)
 FROM stored_facts WHERE id_naics IS NOT NULL AND id_naics NOT IN (SELECT id FROM stored_industry) GROUP BY 2
 """
 
+DIMENSION_KEY_VIOLATIONS_SQL = """
+WITH k AS (
+  SELECT 'dim_province' AS "table", CAST(id AS VARCHAR) AS id FROM stored_region
+  UNION ALL SELECT 'dim_naics', id FROM stored_industry
+  UNION ALL SELECT 'dim_seasonal_adjustment', CAST(id AS VARCHAR) FROM stored_adjustment
+  UNION ALL SELECT 'dim_file_log', CAST(id AS VARCHAR) FROM load_log
+)
+SELECT "table", id, count(*) AS rows FROM k GROUP BY 1, 2 HAVING count(*) > 1 OR id IS NULL
+"""
+
 DUPLICATE_STORED_FACTS_SQL = """
 SELECT date_sales, id_province, id_seasonal, id_naics, value, count(*) AS copies
 FROM stored_facts GROUP BY ALL HAVING count(*) >= 2

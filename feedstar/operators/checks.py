@@ -78,6 +78,16 @@ def check_lengths(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     return out
 
 
+def dimension_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Ids that are null or repeated in each stored table (its primary key):
+    table, id (as text) and rows.  All tables are checked in one job."""
+    keyed = None
+    for name, df in tables.items():
+        part = df.select(F.lit(name).alias("table"), F.col("id").cast("string").alias("id"))
+        keyed = part if keyed is None else keyed.unionByName(part)
+    return check_primary_key(keyed, ["table", "id"])
+
+
 def orphan_fact_keys(facts: DataFrame, region: DataFrame, adjustment: DataFrame, industry: DataFrame) -> DataFrame:
     """Fact keys with no row in their stored dimension."""
     return check_foreign_keys(

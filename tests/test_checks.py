@@ -64,3 +64,10 @@ def test_lookup_with_other_extension_reads_as_csv(spark, scratch):
         fh.write("name,latitude,longitude\nNorth,62.9011,-131\n")
     rows = read_csv_table(spark, path).collect()
     assert [tuple(r) for r in rows] == [("North", "62.9011", "-131")]
+
+
+def test_dimension_key_violations_reports_repeats_and_nulls(spark):
+    region = spark.createDataFrame([(1, "A", "1", "2"), (1, "B", "1", "2"), (None, "C", "1", "2")], "id BIGINT, name STRING, latitude STRING, longitude STRING")
+    industry = spark.createDataFrame([("311", "Food")], "id STRING, name STRING")
+    out = {tuple(r) for r in checks.dimension_key_violations({"dim_province": region, "dim_naics": industry}).collect()}
+    assert out == {("dim_province", "1", 2), ("dim_province", None, 1)}

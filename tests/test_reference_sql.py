@@ -10,6 +10,7 @@ from feedstar import jobs, jobs_sql
 CASES = {
     "orphan_fact_keys": (jobs.orphan_fact_keys, jobs_sql.ORPHAN_FACT_KEYS_SQL),
     "duplicate_stored_facts": (jobs.duplicate_stored_facts, jobs_sql.DUPLICATE_STORED_FACTS_SQL),
+    "dimension_key_violations": (jobs.dimension_key_violations, jobs_sql.DIMENSION_KEY_VIOLATIONS_SQL),
     "duplicate_log_entries": (jobs.duplicate_log_entries, jobs_sql.DUPLICATE_LOG_ENTRIES_SQL),
     "revised_fact_keys": (jobs.revised_fact_keys, jobs_sql.REVISED_FACT_KEYS_SQL),
     "unloaded_months": (jobs.unloaded_months, jobs_sql.UNLOADED_MONTHS_SQL),
