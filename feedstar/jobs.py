@@ -82,88 +82,107 @@ def _new_warehouse(spark: SparkSession, t: TableSet, job: str) -> Warehouse:
 # ------------------------------------------------------------ feed cleaning
 
 def read_feed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six load columns by header name under the loader's names, as text; an absent column is an error naming it."""
     return to_loader_names(_tables(spark, tables_dir).sales_feed())
 
 
 def typed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed row with typed keys (month date, region id, industry code and name, value); null where missing or malformed."""
     return clean.typed_feed(_tables(spark, tables_dir).sales_feed())
 
 
 def null_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows with a missing load field, with the names of the missing columns."""
     return clean.null_row_audit(_tables(spark, tables_dir).sales_feed())
 
 
 def malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete feed rows whose month, region code or value does not parse, with the failed checks."""
     return clean.malformed_rows(_tables(spark, tables_dir).sales_feed())
 
 
 def clean_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct complete, well-formed rows of the six load columns, the value as a number."""
     return clean.clean_batch(_tables(spark, tables_dir).sales_feed())
 
 
 def split_star_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One staged fact per distinct (month, region id, adjustment label, industry code, value) of coded clean rows."""
     return star.split_star_facts(_tables(spark, tables_dir).sales_feed())
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per month read, complete, well-formed, distinct and staged as facts."""
     return clean.stage_row_counts(_tables(spark, tables_dir).sales_feed())
 
 
 def feed_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five clean rows in a total order."""
     return clean.feed_preview(_tables(spark, tables_dir).sales_feed())
 
 
 def split_industry_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct industry label with its code, trimmed name and whether it has a code."""
     return clean.split_industry_label(_tables(spark, tables_dir).sales_feed())
 
 
 # ---------------------------------------------------------- feed checks
 
 def revised_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series-months with several distinct values after cleaning (revisions), all kept as facts."""
     return checks.revised_fact_keys(star.split_star_facts(_tables(spark, tables_dir).sales_feed()))
 
 
 def orphan_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region members whose name matches no lookup name, and whether their id is already stored."""
     t = _tables(spark, tables_dir)
     return checks.orphan_regions(_keyed(t), t.region_lookup(), t.stored_region())
 
 
 def region_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region ids that the feed gives two or more names, with the names the lookup knows."""
     t = _tables(spark, tables_dir)
     return checks.region_id_conflicts(_keyed(t), t.region_lookup())
 
 
 def conflicting_industry_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Industry codes with two or more trimmed names, the earliest month's name and the stored name."""
     t = _tables(spark, tables_dir)
     return checks.conflicting_industry_names(_keyed(t), t.stored_industry())
 
 
 def overlong_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension values wider than their declared columns."""
     t = _tables(spark, tables_dir)
     return checks.overlong_values(_keyed(t), t.region_lookup())
 
 
 def renamed_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored regions and industries that the feed now names differently (the stored name stays)."""
     t = _tables(spark, tables_dir)
     return checks.renamed_members(_keyed(t), t.region_lookup(), t.stored_region(), t.stored_industry())
 
 
 def approx_distinct_series_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct series per month of clean rows (HyperLogLog++, 1% relative error)."""
     return sketches.approx_distinct_series_per_month(clean.clean_batch(_tables(spark, tables_dir).sales_feed()))
 
 
 def series_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series-month values flagged by a robust z-score within their series."""
     return series_outliers(star.split_star_facts(_tables(spark, tables_dir).sales_feed()))
 
 
 # -------------------------------------------------------- stored-state checks
 
 def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored fact keys without a row in their stored dimension, with their fact counts."""
     t = _tables(spark, tables_dir)
     return checks.orphan_fact_keys(t.stored_facts(), t.stored_region(), t.stored_adjustment(), t.stored_industry())
 
 
 def dimension_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null or repeated ids in the stored dimensions and the load log."""
     t = _tables(spark, tables_dir)
     return checks.dimension_key_violations(
         {
@@ -176,15 +195,18 @@ def dimension_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_stored_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored fact rows that occur more than once, with their number of copies."""
     cols = ["date_sales", "id_province", "id_seasonal", "id_naics", "value"]
     return checks.duplicate_rows(_tables(spark, tables_dir).stored_facts(), cols)
 
 
 def duplicate_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that the load log records more than once, with their ids and first load time."""
     return landing.duplicate_log_entries(_tables(spark, tables_dir).load_log())
 
 
 def unloaded_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted months without a load-log row, with their feed row counts."""
     t = _tables(spark, tables_dir)
     return extraction.unloaded_months(t.cursor_history(), t.load_log(), t.sales_feed())
 
@@ -192,30 +214,36 @@ def unloaded_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- dimensions
 
 def build_adjustment_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New adjustment labels numbered after the largest stored id, in name order."""
     t = _tables(spark, tables_dir)
     return build_adjustment_dimension(_keyed(t), t.stored_adjustment()).select("id", "name")
 
 
 def load_adjustment_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The adjustment dimension after a whole-feed load: stored rows plus new labels."""
     t = _tables(spark, tables_dir)
     return load_adjustment_dimension(_keyed(t), t.stored_adjustment()).table
 
 
 def build_region_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's region members matched to the lookup, with its coordinates."""
     t = _tables(spark, tables_dir)
     return build_region_dimension(_keyed(t), t.region_lookup())
 
 
 def load_region_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region dimension after a whole-feed load: stored rows plus accepted new ids."""
     t = _tables(spark, tables_dir)
     return load_region_dimension(_keyed(t), t.region_lookup(), t.stored_region()).table
 
 
 def build_industry_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (code, trimmed name) pairs of coded clean rows with their first month."""
     return build_industry_dimension(_keyed(_tables(spark, tables_dir)))
 
 
 def load_industry_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The industry dimension after a whole-feed load: stored rows plus accepted new codes."""
     t = _tables(spark, tables_dir)
     return load_industry_dimension(_keyed(t), t.stored_industry()).table
 
@@ -230,22 +258,26 @@ def _plan_all(t: TableSet, mode: str = EARLIEST):
 
 
 def resolve_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged facts with the adjustment label swapped for its id in the loaded dimension."""
     return _plan_all(_tables(spark, tables_dir)).resolved
 
 
 def quarantine_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete feed rows that a load diverts, with the first reason that applies."""
     t = _tables(spark, tables_dir)
     p = _plan_all(t)
     return quarantine_rejects(t.sales_feed(), p.region.available, p.industry.available).drop("period")
 
 
 def rejects_by_reason_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows per month and reason."""
     t = _tables(spark, tables_dir)
     p = _plan_all(t)
     return rejects_by_reason(quarantine_rejects(t.sales_feed(), p.region.available, p.industry.available))
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and estimated median and 90th percentile of fact values per industry code and year."""
     return sketches.approx_value_quantiles(_plan_all(_tables(spark, tables_dir)).resolved)
 
 
@@ -257,6 +289,7 @@ def _batch_2010(t: TableSet) -> DataFrame:
 
 
 def load_facts_replace_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after loading the 2010 months, each month replaced."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "load_facts_replace_months")
     star_load(w, _batch_2010(t), t.region_lookup(), LOAD_TIME, fact_mode="replace")
@@ -264,6 +297,7 @@ def load_facts_replace_months(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def load_facts_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after appending the 2010 facts to what is stored."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "load_facts_append")
     star_load(w, _batch_2010(t), t.region_lookup(), LOAD_TIME, fact_mode="append")
@@ -276,6 +310,7 @@ def _month_facts(w: Warehouse, month: str) -> DataFrame:
 
 
 def star_load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the month after the cursor into the star; returns that month's facts."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "star_load_month")
     batch = extraction.month_rows(t.sales_feed(), LOAD_MONTH)
@@ -288,6 +323,7 @@ class SimulatedCrash(RuntimeError):
 
 
 def star_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A month's load stopped after the fact write, then run again; returns the month's facts."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "star_load_rerun")
     batch = extraction.month_rows(t.sales_feed(), LOAD_MONTH)
@@ -305,6 +341,7 @@ def star_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the whole feed in one pass; returns the fact table."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "star_backfill")
     star_load(w, t.sales_feed(), t.region_lookup(), LOAD_TIME, mode=EARLIEST)
@@ -312,6 +349,7 @@ def star_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_by_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after loading every month in ascending order (one-pass replay)."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "month_by_month_load")
     star_load(w, t.sales_feed(), t.region_lookup(), LOAD_TIME, mode=REPLAY)
@@ -319,6 +357,7 @@ def month_by_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reload_late_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-extracts and reloads months that received rows after extraction; returns their facts."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "reload_late_months")
     months = reload_jobs.reload_late_months(w, t.sales_feed(), t.cursor_history(), t.region_lookup(), w.root + "/../landing", LOAD_TIME)
@@ -331,11 +370,13 @@ def reload_late_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------- extraction
 
 def next_extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month the next extraction targets, the cursor and whether the month has rows."""
     t = _tables(spark, tables_dir)
     return extraction.next_extract_month(spark, t.cursor_history(), t.sales_feed(), START_MONTH)
 
 
 def extract_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracts the target month into the landing folder and advances the cursor; returns the rows written."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "extract_next_month")
     _, rows = extract_jobs.extract_next_month(w, t.sales_feed(), w.root + "/../landing", START_MONTH, LOAD_TIME)
@@ -343,6 +384,7 @@ def extract_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracts the unbroken run of months after the cursor; returns the rows written."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "extract_backfill")
     _, rows = extract_jobs.extract_backfill(w, t.sales_feed(), w.root + "/../landing", START_MONTH, LOAD_TIME)
@@ -350,11 +392,13 @@ def extract_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows published after their month was extracted."""
     t = _tables(spark, tables_dir)
     return extraction.late_feed_rows(t.sales_feed(), t.cursor_history())
 
 
 def feed_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months missing between the feed's first and last month."""
     return extraction.feed_month_gaps(_tables(spark, tables_dir).sales_feed())
 
 
@@ -365,26 +409,32 @@ def _pending(t: TableSet) -> DataFrame:
 
 
 def pending_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing CSV part files without a load-log row for their period and base name."""
     return _pending(_tables(spark, tables_dir))
 
 
 def oldest_pending_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pending file to load next."""
     return landing.oldest_pending(_pending(_tables(spark, tables_dir)))
 
 
 def landing_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing entry's base name, period, candidacy and legacy period."""
     return landing.file_lineage(_tables(spark, tables_dir).landing_files())
 
 
 def consume_landing_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending files numbered in the order a queue consumer loads them."""
     return landing.queue_order(_pending(_tables(spark, tables_dir)))
 
 
 def landing_backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending files, bytes and oldest waiting file per month."""
     return landing.landing_backlog(_pending(_tables(spark, tables_dir)))
 
 
 def load_file_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load log after recording every pending file once."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "load_file_log")
     new = landing.new_log_rows(_pending(t), w.log(), LOAD_TIME).checkpoint()
@@ -404,6 +454,7 @@ def _backfill_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_sales_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One loaded month's facts with region, industry and adjustment names."""
     t = _tables(spark, tables_dir)
     w = _new_warehouse(spark, t, "month_sales_with_names")
     star_load(w, extraction.month_rows(t.sales_feed(), LOAD_MONTH), t.region_lookup(), LOAD_TIME)
@@ -412,27 +463,33 @@ def month_sales_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and fact count per month, region and adjustment of a whole-feed load."""
     p = _backfill_plan(_tables(spark, tables_dir))
     return analytics.monthly_sales_by_region(p.facts, p.region.table, p.adjustment.table)
 
 
 def year_over_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series-month against the same month a year earlier."""
     return analytics.year_over_year_growth(_backfill_facts(spark, tables_dir))
 
 
 def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series-month against the previous calendar month."""
     return analytics.month_over_month_change(_backfill_facts(spark, tables_dir))
 
 
 def rolling_twelve_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' sum over the trailing twelve calendar months."""
     return analytics.rolling_twelve_month_sales(_backfill_facts(spark, tables_dir))
 
 
 def industry_share_of_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each industry's share of its region's all-industries total per month and adjustment."""
     return analytics.industry_share_of_region(_backfill_facts(spark, tables_dir))
 
 
 def top_industries_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest industries per region, adjustment and year."""
     return analytics.top_industries_per_region(_backfill_facts(spark, tables_dir))
 
 
@@ -442,6 +499,7 @@ def _adjustment_id(adjustment_table: DataFrame, name: str) -> int | None:
 
 
 def adjusted_vs_unadjusted_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonally adjusted against unadjusted values for the same region, industry and month."""
     p = _backfill_plan(_tables(spark, tables_dir))
     adj = _adjustment_id(p.adjustment.table, SEASONALLY_ADJUSTED)
     un = _adjustment_id(p.adjustment.table, UNADJUSTED)
@@ -449,16 +507,19 @@ def adjusted_vs_unadjusted_gap(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def region_map_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's 2022 all-industries unadjusted total with its coordinates."""
     p = _backfill_plan(_tables(spark, tables_dir))
     un = _adjustment_id(p.adjustment.table, UNADJUSTED)
     return analytics.region_map_totals(p.facts, p.region.table, MAP_YEAR, ALL_INDUSTRIES_CODE, un)
 
 
 def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' first and last month, months present and months missing."""
     return analytics.series_coverage(_backfill_facts(spark, tables_dir))
 
 
 def latest_value_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' latest month and its value."""
     return analytics.latest_value_per_series(_backfill_facts(spark, tables_dir))
 
 
@@ -472,6 +533,7 @@ def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_load_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the feed as a stream of micro-batches; returns the fact table."""
     from feedstar.streaming.star_stream import StreamingStarLoad, run_stream_load
 
     t = _tables(spark, tables_dir)
@@ -486,6 +548,7 @@ class StoppedStream(RuntimeError):
 
 
 def star_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A streaming load stopped inside a micro-batch and restarted from its checkpoint; returns the fact table."""
     from feedstar.streaming.star_stream import StreamingStarLoad, run_stream_load
 
     t = _tables(spark, tables_dir)
@@ -505,6 +568,7 @@ def star_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-month stage counts kept by checkpointed streaming aggregations."""
     from feedstar.streaming.stage_counts import read_stage_counts, run_stage_counts
 
     root = work_folder(spark, "stream_stage_counts")
