@@ -83,9 +83,9 @@ class NoticeSearch:
         found = []
         for i, starts in diagonals.items():
             notice, _, edits = self.notices[i]
-            done = -1
+            done = -len(notice)
             for start in sorted(set(starts)):
-                if start - edits < done:
+                if start < done:
                     continue
                 match = self.patterns[i].search(words, max(0, start - edits), start + len(notice) + 2 * edits)
                 if match:
