@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedstar.llm.tables import small_side
 
 #: Bits of the hash that each pass resolves, and how many passes there are: 48 bits tell 10^14 documents apart.
-BITS, PASSES = 16, 3
+BITS, PASSES = 12, 4
 #: Weights go round the sources in this order.
 WEIGHTS = (5, 2, 1)
 
