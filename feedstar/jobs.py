@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.config import (
     ALL_INDUSTRIES_CODE,
+    LOAD_COLUMNS,
     REF_DATE,
     SEASONALLY_ADJUSTED,
     UNADJUSTED,
@@ -32,13 +34,14 @@ from feedstar.operators.dimensions import (
     load_industry_dimension,
     load_region_dimension,
 )
+from feedstar.operators.facts import current_facts
 from feedstar.operators.loadplan import WarehouseState, plan_load
 from feedstar.operators.outliers import series_outliers
 from feedstar.operators.rejects import quarantine_rejects, rejects_by_reason
 from feedstar.plans import extract as extract_jobs
 from feedstar.plans import reload as reload_jobs
 from feedstar.plans import warehouse as wh
-from feedstar.plans.load import star_load
+from feedstar.plans.load import star_load, store_clean_batch, store_dimension
 from feedstar.plans.warehouse import Warehouse
 from feedstar.session import work_folder
 from feedstar.sources.feed import to_loader_names
@@ -64,19 +67,20 @@ def _state(t: TableSet) -> WarehouseState:
     return WarehouseState(t.stored_region(), t.stored_industry(), t.stored_adjustment(), t.load_log())
 
 
-def _new_warehouse(spark: SparkSession, t: TableSet, job: str) -> Warehouse:
-    """A warehouse holding the given stored state, in a new work folder."""
+def _new_warehouse(spark: SparkSession, t: TableSet, job: str, facts: DataFrame | None = None) -> Warehouse:
+    """A warehouse in a new work folder with the stored dimensions and log, and the given facts."""
     root = work_folder(spark, job)
-    return Warehouse(spark, root + "/warehouse").adopt(
-        {
-            wh.REGION: t.stored_region(),
-            wh.INDUSTRY: t.stored_industry(),
-            wh.ADJUSTMENT: t.stored_adjustment(),
-            wh.FACTS: t.stored_facts(),
-            wh.LOG: t.load_log(),
-            wh.CURSOR: t.cursor_history(),
-        }
-    )
+    stored = {wh.REGION: t.stored_region(), wh.INDUSTRY: t.stored_industry(), wh.ADJUSTMENT: t.stored_adjustment(), wh.LOG: t.load_log()}
+    return Warehouse(spark, root + "/warehouse").adopt(stored if facts is None else stored | {wh.FACTS: facts})
+
+
+def _stored_month(t: TableSet, month: str) -> DataFrame:
+    return t.stored_facts().where(F.col("date_sales") == F.lit(f"{month}-01").cast("date"))
+
+
+def _extraction_warehouse(spark: SparkSession, t: TableSet, job: str) -> Warehouse:
+    """A warehouse with the extraction cursor alone."""
+    return Warehouse(spark, work_folder(spark, job) + "/warehouse").adopt({wh.CURSOR: t.cursor_history()})
 
 
 # ------------------------------------------------------------ feed cleaning
@@ -102,8 +106,9 @@ def malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct complete, well-formed rows of the six load columns, the value as a number."""
-    return clean.clean_batch(_tables(spark, tables_dir).sales_feed())
+    """Distinct complete, well-formed rows of the six load columns, the value as a number; malformed rows are set aside with the failed checks."""
+    w = Warehouse(spark, work_folder(spark, "clean_batch"))
+    return store_clean_batch(w, _tables(spark, tables_dir).sales_feed())
 
 
 def split_star_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +227,8 @@ def build_adjustment_dimension_job(spark: SparkSession, tables_dir: str) -> Data
 def load_adjustment_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The adjustment dimension after a whole-feed load: stored rows plus new labels."""
     t = _tables(spark, tables_dir)
-    return load_adjustment_dimension(_keyed(t), t.stored_adjustment()).table
+    w = Warehouse(spark, work_folder(spark, "load_adjustment_dimension")).adopt({wh.ADJUSTMENT: t.stored_adjustment()})
+    return store_dimension(w, wh.ADJUSTMENT, load_adjustment_dimension(_keyed(t), t.stored_adjustment()))
 
 
 def build_region_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +240,8 @@ def build_region_dimension_job(spark: SparkSession, tables_dir: str) -> DataFram
 def load_region_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The region dimension after a whole-feed load: stored rows plus accepted new ids."""
     t = _tables(spark, tables_dir)
-    return load_region_dimension(_keyed(t), t.region_lookup(), t.stored_region()).table
+    w = Warehouse(spark, work_folder(spark, "load_region_dimension")).adopt({wh.REGION: t.stored_region()})
+    return store_dimension(w, wh.REGION, load_region_dimension(_keyed(t), t.region_lookup(), t.stored_region()))
 
 
 def build_industry_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +252,8 @@ def build_industry_dimension_job(spark: SparkSession, tables_dir: str) -> DataFr
 def load_industry_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The industry dimension after a whole-feed load: stored rows plus accepted new codes."""
     t = _tables(spark, tables_dir)
-    return load_industry_dimension(_keyed(t), t.stored_industry()).table
+    w = Warehouse(spark, work_folder(spark, "load_industry_dimension")).adopt({wh.INDUSTRY: t.stored_industry()})
+    return store_dimension(w, wh.INDUSTRY, load_industry_dimension(_keyed(t), t.stored_industry()))
 
 
 def _plan_all(t: TableSet, mode: str = EARLIEST):
@@ -263,10 +271,29 @@ def resolve_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete feed rows that a load diverts, with the first reason that applies."""
+    """Complete feed rows that a load diverts, with the first reason that applies, read from the table of rejects."""
+    return _stored_rejects(spark, tables_dir, "quarantine_rejects").drop("period")
+
+
+def _stored_rejects(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     p = _plan_all(t)
-    return quarantine_rejects(t.sales_feed(), p.region.available, p.industry.available).drop("period")
+    w = Warehouse(spark, work_folder(spark, job)).create()
+    w.append(wh.REJECTS, quarantine_rejects(t.sales_feed(), p.region.available, p.industry.available))
+    return w.rejects()
+
+
+def star_rejects_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of rejects that a load of the whole feed leaves."""
+    t = _tables(spark, tables_dir)
+    w = _new_warehouse(spark, t, "star_rejects_table", t.stored_facts())
+    star_load(w, t.sales_feed(), t.region_lookup(), LOAD_TIME, mode=EARLIEST)
+    return w.rejects().select("period", *LOAD_COLUMNS, "reason")
+
+
+def current_sales_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The figure now in force for every series-month, so that revised months count once."""
+    return current_facts(_tables(spark, tables_dir).sales_feed())
 
 
 def rejects_by_reason_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,7 +318,7 @@ def _batch_2010(t: TableSet) -> DataFrame:
 def load_facts_replace_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after loading the 2010 months, each month replaced."""
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "load_facts_replace_months")
+    w = _new_warehouse(spark, t, "load_facts_replace_months", t.stored_facts())
     star_load(w, _batch_2010(t), t.region_lookup(), LOAD_TIME, fact_mode="replace")
     return w.facts()
 
@@ -299,7 +326,7 @@ def load_facts_replace_months(spark: SparkSession, tables_dir: str) -> DataFrame
 def load_facts_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after appending the 2010 facts to what is stored."""
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "load_facts_append")
+    w = _new_warehouse(spark, t, "load_facts_append", t.stored_facts())
     star_load(w, _batch_2010(t), t.region_lookup(), LOAD_TIME, fact_mode="append")
     return w.facts()
 
@@ -312,7 +339,7 @@ def _month_facts(w: Warehouse, month: str) -> DataFrame:
 def star_load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the month after the cursor into the star; returns that month's facts."""
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "star_load_month")
+    w = _new_warehouse(spark, t, "star_load_month", _stored_month(t, LOAD_MONTH))
     batch = extraction.month_rows(t.sales_feed(), LOAD_MONTH)
     star_load(w, batch, t.region_lookup(), LOAD_TIME)
     return _month_facts(w, LOAD_MONTH)
@@ -325,7 +352,7 @@ class SimulatedCrash(RuntimeError):
 def star_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A month's load stopped after the fact write, then run again; returns the month's facts."""
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "star_load_rerun")
+    w = _new_warehouse(spark, t, "star_load_rerun", _stored_month(t, LOAD_MONTH))
     batch = extraction.month_rows(t.sales_feed(), LOAD_MONTH)
 
     def crash_after_facts(step: str) -> None:
@@ -343,7 +370,7 @@ def star_load_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the whole feed in one pass; returns the fact table."""
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "star_backfill")
+    w = _new_warehouse(spark, t, "star_backfill", t.stored_facts())
     star_load(w, t.sales_feed(), t.region_lookup(), LOAD_TIME, mode=EARLIEST)
     return w.facts()
 
@@ -351,7 +378,7 @@ def star_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_by_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after loading every month in ascending order (one-pass replay)."""
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "month_by_month_load")
+    w = _new_warehouse(spark, t, "month_by_month_load", t.stored_facts())
     star_load(w, t.sales_feed(), t.region_lookup(), LOAD_TIME, mode=REPLAY)
     return w.facts()
 
@@ -359,7 +386,7 @@ def month_by_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reload_late_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-extracts and reloads months that received rows after extraction; returns their facts."""
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "reload_late_months")
+    w = _new_warehouse(spark, t, "reload_late_months", t.stored_facts())
     months = reload_jobs.reload_late_months(w, t.sales_feed(), t.cursor_history(), t.region_lookup(), w.root + "/../landing", LOAD_TIME)
     d = F.broadcast(spark.createDataFrame([(m,) for m in months], "period STRING").select(
         F.to_date(F.concat("period", F.lit("-01"))).alias("date_sales")
@@ -378,7 +405,7 @@ def next_extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracts the target month into the landing folder and advances the cursor; returns the rows written."""
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "extract_next_month")
+    w = _extraction_warehouse(spark, t, "extract_next_month")
     _, rows = extract_jobs.extract_next_month(w, t.sales_feed(), w.root + "/../landing", START_MONTH, LOAD_TIME)
     return rows
 
@@ -386,7 +413,7 @@ def extract_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracts the unbroken run of months after the cursor; returns the rows written."""
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "extract_backfill")
+    w = _extraction_warehouse(spark, t, "extract_backfill")
     _, rows = extract_jobs.extract_backfill(w, t.sales_feed(), w.root + "/../landing", START_MONTH, LOAD_TIME)
     return rows
 
@@ -456,7 +483,7 @@ def _backfill_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_sales_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One loaded month's facts with region, industry and adjustment names."""
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "month_sales_with_names")
+    w = _new_warehouse(spark, t, "month_sales_with_names", _stored_month(t, LOAD_MONTH))
     star_load(w, extraction.month_rows(t.sales_feed(), LOAD_MONTH), t.region_lookup(), LOAD_TIME)
     facts = _month_facts(w, LOAD_MONTH)
     return analytics.facts_with_names(facts, w.region(), w.industry(), w.adjustment())
@@ -537,7 +564,7 @@ def star_load_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedstar.streaming.star_stream import StreamingStarLoad, run_stream_load
 
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "star_load_stream")
+    w = _new_warehouse(spark, t, "star_load_stream", t.stored_facts())
     loader = StreamingStarLoad(w, t.region_lookup(), LOAD_TIME)
     run_stream_load(_feed_stream(spark, tables_dir), loader, w.root + "/../stream-checkpoint")
     return w.facts()
@@ -552,7 +579,7 @@ def star_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedstar.streaming.star_stream import StreamingStarLoad, run_stream_load
 
     t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "star_stream_restart")
+    w = _new_warehouse(spark, t, "star_stream_restart", t.stored_facts())
     checkpoint = w.root + "/../stream-checkpoint"
 
     def stop_between_facts_and_log(batch_id: int, step: str) -> None:
@@ -561,8 +588,9 @@ def star_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     try:
         run_stream_load(_feed_stream(spark, tables_dir), StreamingStarLoad(w, t.region_lookup(), LOAD_TIME, on_step=stop_between_facts_and_log), checkpoint)
-    except Exception:
-        pass
+    except StreamingQueryException as stopped:
+        if StoppedStream.__name__ not in str(stopped):
+            raise
     run_stream_load(_feed_stream(spark, tables_dir), StreamingStarLoad(w, t.region_lookup(), LOAD_TIME), checkpoint)
     return w.facts()
 

@@ -46,14 +46,15 @@ def failed_checks(value_num: F.Column | None = None) -> F.Column:
     return F.filter(F.array(*[F.when(tests[c], F.lit(c)) for c in CHECKS]), lambda x: x.isNotNull())
 
 
-def annotate(feed: DataFrame) -> DataFrame:
-    """The six load fields plus ``complete``, ``reasons`` (failed checks of a
+def annotate(feed: DataFrame, *others: str) -> DataFrame:
+    """The six load fields (and any others named) plus ``complete``, ``reasons`` (failed checks of a
     complete row, empty when well-formed) and ``value_num`` (the parsed
     value).  Narrow: runs inside the scan's stage, reading only the six
     columns; the value is parsed once per row."""
-    parsed = feed.select(*LOAD_COLUMNS).withColumn("value_num", finite_number(VALUE))
+    parsed = feed.select(*LOAD_COLUMNS, *others).withColumn("value_num", finite_number(VALUE))
     return parsed.select(
         *LOAD_COLUMNS,
+        *others,
         (~any_missing(LOAD_COLUMNS)).alias("complete"),
         failed_checks(F.col("value_num")).alias("reasons"),
         "value_num",

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstar.config import ADJUSTMENT, DGUID, NAICS, REF_DATE
+from feedstar.functions import extract_code, key_suffix, period_to_date
+from feedstar.operators.clean import annotate
 from feedstar.operators.joins import join_small
 from feedstar.operators.star import FACT_COLUMNS
 
 
 def conform_facts(facts: DataFrame) -> DataFrame:
-    """Casts facts to the warehouse types (F8): INT ids, text code, DOUBLE value."""
+    """Casts facts to the warehouse types: INT ids, text code, DOUBLE value."""
     return facts.select(
         F.col("date_sales").cast("date").alias("date_sales"),
         F.col("id_province").cast("int").alias("id_province"),
@@ -51,3 +54,24 @@ def replace_months(stored: DataFrame, batch_facts: DataFrame, batch_months: Data
 def append_facts(stored: DataFrame, batch_facts: DataFrame) -> DataFrame:
     """The fact table after an append: every stored row plus the batch facts."""
     return conform_facts(stored).unionByName(conform_facts(batch_facts))
+
+
+def current_facts(feed: DataFrame) -> DataFrame:
+    """The figure in force for every series-month, with the one first published.
+
+    The latest release counts, and among rows released together the largest
+    value; a row without a release time is older than any other.  Only
+    complete, well-formed rows with an industry code give a figure, so a later
+    row without one withdraws nothing.
+    """
+    rows = annotate(feed, "release_time").where(F.col("complete") & (F.size("reasons") == 0)).select(
+        period_to_date(REF_DATE).alias("date_sales"), key_suffix(DGUID).alias("id_province"), ADJUSTMENT,
+        extract_code(NAICS).alias("id_naics"), F.col("value_num").alias("value"), F.struct("release_time").alias("release"),
+    ).where(F.col("id_naics").isNotNull())
+    keys = ["date_sales", "id_province", ADJUSTMENT, "id_naics"]
+    # Structs compare a null time as the least, which min() and max() of the time itself would skip.
+    values = rows.groupBy(*keys, "value").agg(F.max("release").alias("last"), F.min("release").alias("first"))
+    ends = values.groupBy(*keys).agg(
+        F.max(F.struct("last", "value")).alias("now"), F.min(F.struct("first", (-F.col("value")).alias("less"))).alias("then"), F.count("*").alias("n_values")
+    )
+    return ends.select(*keys, F.col("now.value").alias("value"), (-F.col("then.less")).alias("first_value"), F.col("now.last.release_time").alias("released"), "n_values")

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Up to this many new members are numbered by a single-task window; beyond
-# it the rows are range-sorted and numbered per partition with offsets.
-SINGLE_TASK_NUMBERING_ROWS = 100_000
+from feedstar.session import shared_folder
 
 
 def max_key(df: DataFrame, col: str = "id") -> int:
@@ -19,27 +16,23 @@ def max_key(df: DataFrame, col: str = "id") -> int:
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
-def number_rows(
-    df: DataFrame,
-    order: Sequence[str],
-    start: int,
-    id_col: str = "id",
-    id_type: str = "int",
-    known_rows: int | None = None,
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], start: int, id_col: str = "id", id_type: str = "int") -> DataFrame:
     """Adds ``id_col`` = start + 1, start + 2, ... in the total order ``order``.
 
-    Numbering is deterministic: it depends only on the rows and the order,
-    never on partitioning.  Few rows go through one window task; many rows
-    are globally sorted and numbered with ``zipWithIndex``, which counts each
-    partition first and so needs no single task.
+    The rows are range-partitioned and sorted; each partition numbers its own
+    rows after those of the partitions before it, whose sizes (one number a
+    partition) are all that meets on the driver.  The numbers depend only on
+    the rows and the order, never on the partitioning.
     """
-    rows = known_rows if known_rows is not None else df.count()
-    if rows <= SINGLE_TASK_NUMBERING_ROWS:
-        w = Window.orderBy(*[F.col(c) for c in order])
-        return df.withColumn(id_col, (F.lit(start) + F.row_number().over(w)).cast(id_type))
-    ordered = df.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(id_col, T.LongType(), False)])
-    spark = df.sparkSession
-    numbered = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], start + 1 + p[1]))
-    return spark.createDataFrame(numbered, schema).withColumn(id_col, F.col(id_col).cast(id_type))
+    shared_folder(df.sparkSession)
+    place = F.monotonically_increasing_id()  # the partition in the upper bits, the row within it in the lower 33
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place).checkpoint()
+    part = F.shiftright("_place", 33)
+    sizes = sorted(placed.groupBy(part.alias("part")).count().collect())
+    before, offsets = start + 1, []
+    for number, size in sizes:
+        offsets.append((number, before))
+        before += size
+    within = F.col("_place").bitwiseAND((1 << 33) - 1)
+    offset = F.create_map(*[F.lit(x).cast("bigint") for pair in offsets for x in pair])[part] if offsets else F.lit(start + 1)
+    return placed.withColumn(id_col, (offset + within).cast(id_type)).drop("_place")

@@ -5,8 +5,8 @@ is the mean of the series-month's distinct staged values.  A month value is
 flagged when its distance from the series median exceeds ``threshold`` times
 the scaled median absolute deviation (MAD x 1.4826, which matches the
 standard deviation for normal data).  Series with a zero MAD flag a value only
-when it differs from the median, and series shorter than ``min_months`` are
-never flagged.  Medians come from ``percentile_approx`` over one series'
+when it differs from the median.  ``months`` tells how many months the verdict
+rests on.  Medians come from ``percentile_approx`` over one series'
 months, which is exact for groups of that size.
 """
 
@@ -20,7 +20,7 @@ from feedstar.config import ADJUSTMENT
 MAD_SCALE = 1.4826
 
 
-def series_outliers(staged: DataFrame, threshold: float = 3.5, min_months: int = 6) -> DataFrame:
+def series_outliers(staged: DataFrame, threshold: float = 3.5) -> DataFrame:
     series = ["id_province", ADJUSTMENT, "id_naics"]
     mv = staged.groupBy(*series, "date_sales").agg(F.avg("value").alias("value"))
     w = Window.partitionBy(*series)
@@ -31,11 +31,12 @@ def series_outliers(staged: DataFrame, threshold: float = 3.5, min_months: int =
     with_mad = with_median.withColumn("mad", F.percentile_approx(dev, 0.5, 100_000).over(w))
     scaled = F.col("mad") * MAD_SCALE
     z = F.when(scaled > 0, dev / scaled)
-    flag = (F.col("months") >= min_months) & F.when(scaled > 0, z > threshold).otherwise(dev > 0)
+    flag = F.when(scaled > 0, z > threshold).otherwise(dev > 0)
     return with_mad.select(
         *series,
         "date_sales",
         "value",
+        "months",
         "median",
         "mad",
         z.alias("robust_z"),

@@ -7,8 +7,8 @@ feed backfill, a month-by-month replay and each streaming micro-batch.  It
 2. plans new dimension rows, accepted facts, rejects and log rows
    (``operators.loadplan``) and materialises every small result, so that no
    lazy plan can later read the rows it appended;
-3. validates: dimension keys unique and not null (K1), declared widths (K3),
-   fact keys present (K2, by construction of the accepted facts);
+3. validates: dimension keys unique and not null, declared widths, fact keys
+   present (by construction of the accepted facts);
 4. writes the dimensions, then replaces the batch's months in the fact table
    and the batch's periods in the rejects table, then appends the log rows.
 
@@ -24,7 +24,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.config import (
@@ -36,8 +36,8 @@ from feedstar.config import (
     REGION_NAME_WIDTH,
 )
 from feedstar.operators.checks import IntegrityError, check_lengths, check_primary_key
-from feedstar.operators.clean import clean_batch, with_keys
-from feedstar.operators.dimensions import EARLIEST, REPLAY
+from feedstar.operators.clean import clean_batch, malformed_rows, with_keys
+from feedstar.operators.dimensions import EARLIEST, REPLAY, DimensionLoad
 from feedstar.functions import period_or_null
 from feedstar.operators.facts import accept_facts
 from feedstar.operators.loadplan import LoadPlan, WarehouseState, plan_load
@@ -77,6 +77,13 @@ def _materialise(df: DataFrame, count: bool = True) -> tuple[DataFrame, int | No
     return done, (done.count() if count else None)
 
 
+def _report(found: DataFrame, tell: Callable[[Row], str], examples: int = 5) -> list[str]:
+    """Some of the rows in words, and how many there are when that isn't all."""
+    rows = found.limit(examples + 1).collect()
+    more = [f"{found.count()} such rows in all"] if len(rows) > examples else []
+    return [tell(r) for r in rows[:examples]] + more
+
+
 def validate(plan: LoadPlan) -> None:
     """Fails the load before any write when a key or width check fails.
 
@@ -90,10 +97,7 @@ def validate(plan: LoadPlan) -> None:
     ):
         part = table.select(F.lit(label).alias("dimension"), F.col("id").cast("string").alias("id"))
         keyed = part if keyed is None else keyed.unionByName(part)
-    problems = [
-        f"{r['dimension']}: id {r['id']!r} null or repeated"
-        for r in check_primary_key(keyed, ["dimension", "id"]).limit(5).collect()
-    ]
+    problems = _report(check_primary_key(keyed, ["dimension", "id"]), lambda r: f"{r['dimension']}: id {r['id']!r} null or repeated")
     widths = None
     for rows, w in (
         (plan.region.new_rows, {"name": REGION_NAME_WIDTH, "latitude": COORDINATE_WIDTH, "longitude": COORDINATE_WIDTH}),
@@ -102,7 +106,7 @@ def validate(plan: LoadPlan) -> None:
     ):
         part = check_lengths(rows, w)
         widths = part if widths is None else widths.unionByName(part)
-    problems += [f"{r['column_name']} {r['value']!r} is {r['length']} > {r['max_length']}" for r in widths.limit(5).collect()]
+    problems += _report(widths, lambda r: f"{r['column_name']} {r['value']!r} is {r['length']} > {r['max_length']}")
     if problems:
         raise IntegrityError("; ".join(problems))
 
@@ -201,7 +205,7 @@ def star_load(
         periods = [r["period"] for r in month_rows]
     else:
         periods = batch_periods
-    warehouse.replace_partitions(wh.REJECTS, plan.rejects, periods)
+    warehouse.replace_rejects(plan.rejects, periods)
     done("rejects")
 
     # 4. log rows, once the facts have committed
@@ -223,6 +227,27 @@ def star_load(
     )
 
 
+def store_dimension(warehouse: Warehouse, table: str, load: DimensionLoad) -> DataFrame:
+    """Appends a dimension's new rows to its stored table and returns the table.
+
+    Fails before the write if an id is null or repeated.  Keys that got no row
+    are written with their reason beside the table, as ``rejected_keys``.
+    """
+    new, _ = _materialise(load.new_rows, count=False)
+    problems = _report(check_primary_key(conform_dimension(warehouse.read(table), new), ["id"]), lambda r: f"{table}: id {r['id']!r} null or repeated")
+    if problems:
+        raise IntegrityError("; ".join(problems))
+    load.rejected.select(F.col("key").cast("string"), "reason").write.mode("overwrite").parquet(warehouse.rejected_keys_path(table))
+    warehouse.append(table, new)
+    return warehouse.read(table)
+
+
+def store_clean_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The clean rows of *batch*; its malformed rows are written to the warehouse's ``malformed`` folder with the failed checks."""
+    malformed_rows(batch).write.mode("overwrite").parquet(f"{warehouse.root}/malformed")
+    return clean_batch(batch)
+
+
 def conform_dimension(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Stored rows plus new rows, in the stored table's columns and types."""
     cols = stored.columns

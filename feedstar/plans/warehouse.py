@@ -20,7 +20,6 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +54,14 @@ SCHEMAS = {
 PARTITIONS = {FACTS: "date_sales", REJECTS: "period"}
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its Hadoop file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Selects the schema's columns by name, cast to its types (F8)."""
+    """Selects the schema's columns by name, cast to its types."""
     spark = df.sparkSession
     schema = spark.createDataFrame([], ddl).schema
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -72,12 +77,12 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def rejected_keys_path(self, table: str) -> str:
+        """Where the last load of a dimension reports the keys that it gave no row."""
+        return f"{self.root}/rejected_keys/{table}"
+
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self.path(table))
 
     def create(self) -> "Warehouse":
         """Creates every absent table, empty (dimensions before facts)."""
@@ -172,6 +177,27 @@ class Warehouse:
         if empty:
             self._clear_partitions(table, empty)
 
+    def replace_rejects(self, rejects: DataFrame, periods: Iterable) -> None:
+        """Replaces the rejects of the given periods.
+
+        Rows without a period can come from any batch, so none of them is
+        dropped: each distinct row is kept as often as the stored table or
+        *rejects* holds it, whichever is more.  Loading the same rows again
+        changes nothing.
+        """
+        if None in periods:
+            columns = [F.col(c) for c in conform(rejects, REJECT_DDL).columns]
+            undated = F.col("period").isNull()
+            both = self.rejects().where(undated).select(*columns, F.lit(1).alias("stored")).unionByName(
+                conform(rejects, REJECT_DDL).where(undated).select(*columns, F.lit(0).alias("stored"))
+            )
+            held = both.groupBy(*columns).agg(F.sum("stored").alias("old"), F.sum(1 - F.col("stored")).alias("new"))
+            copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.greatest("old", "new")))
+            # Checkpointed, since it reads the partition that is replaced.
+            merged = held.select(*columns, copies.alias("copy")).drop("copy").checkpoint()
+            rejects = conform(rejects, REJECT_DDL).where(~undated).unionByName(merged)
+        self.replace_partitions(REJECTS, rejects, periods)
+
     def _clear_partitions(self, table: str, values: list) -> None:
         col = PARTITIONS[table]
         schema = self.spark.createDataFrame([], SCHEMAS[table]).schema

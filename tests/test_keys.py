@@ -1,19 +1,15 @@
-"""Surrogate numbering: the single-task and the partitioned paths agree."""
+"""Surrogate numbering: dense, in order and the same for any partitioning."""
 
-from feedstar.operators.keys import SINGLE_TASK_NUMBERING_ROWS, max_key, number_rows
+from feedstar.operators.keys import max_key, number_rows
 
 
-def test_both_numbering_paths_give_the_same_ids(spark):
+def test_numbers_follow_the_order_whatever_the_partitioning(spark):
     rows = [(f"label {i % 37:02d}", i) for i in range(500)]
-    df = spark.createDataFrame(rows, "name STRING, n INT").repartition(7)
-    small = number_rows(df, ["name", "n"], 10, known_rows=len(rows))
-    large = number_rows(df, ["name", "n"], 10, known_rows=SINGLE_TASK_NUMBERING_ROWS + 1)
-    a = sorted((r["name"], r["n"], r["id"]) for r in small.collect())
-    b = sorted((r["name"], r["n"], r["id"]) for r in large.collect())
-    assert a == b
-    assert sorted(r[2] for r in a) == list(range(11, 511))
-    first = min(a, key=lambda r: r[2])
-    assert first[:2] == ("label 00", 0)
+    df = spark.createDataFrame(rows, "name STRING, n INT")
+    for parts in (1, 7):
+        numbered = number_rows(df.repartition(parts), ["name", "n"], 10).collect()
+        assert {(r["name"], r["n"]): r["id"] for r in numbered} == {row: 11 + i for i, row in enumerate(sorted(rows))}
+    assert number_rows(df.limit(0), ["name"], 10).count() == 0
 
 
 def test_max_key_of_empty_table_is_zero(spark):
