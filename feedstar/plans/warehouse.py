@@ -185,17 +185,19 @@ class Warehouse:
         *rejects* holds it, whichever is more.  Loading the same rows again
         changes nothing.
         """
+        # Few rows, which the writes below read several times.
+        rejects = conform(rejects, REJECT_DDL).checkpoint()
         if None in periods:
-            columns = [F.col(c) for c in conform(rejects, REJECT_DDL).columns]
+            columns = [F.col(c) for c in rejects.columns]
             undated = F.col("period").isNull()
             both = self.rejects().where(undated).select(*columns, F.lit(1).alias("stored")).unionByName(
-                conform(rejects, REJECT_DDL).where(undated).select(*columns, F.lit(0).alias("stored"))
+                rejects.where(undated).select(*columns, F.lit(0).alias("stored"))
             )
             held = both.groupBy(*columns).agg(F.sum("stored").alias("old"), F.sum(1 - F.col("stored")).alias("new"))
             copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.greatest("old", "new")))
             # Checkpointed, since it reads the partition that is replaced.
             merged = held.select(*columns, copies.alias("copy")).drop("copy").checkpoint()
-            rejects = conform(rejects, REJECT_DDL).where(~undated).unionByName(merged)
+            rejects = rejects.where(~undated).unionByName(merged)
         self.replace_partitions(REJECTS, rejects, periods)
 
     def _clear_partitions(self, table: str, values: list) -> None:
