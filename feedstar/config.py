@@ -98,5 +98,6 @@ REJECT_DDL = (
     "naics STRING, value STRING, reason STRING, period STRING"
 )
 
-# Rows above this many are never broadcast, whatever the plan says.
-MAX_BROADCAST_ROWS = 2_000_000
+# Rows above this many are never broadcast, whatever the plan says.  The rows
+# are keys and dimension members, under 250 characters by the widths above.
+MAX_BROADCAST_ROWS = 200_000

@@ -34,14 +34,16 @@ from feedstar.operators.dimensions import (
     load_industry_dimension,
     load_region_dimension,
 )
-from feedstar.operators.facts import current_facts
-from feedstar.operators.loadplan import WarehouseState, plan_load
+from feedstar.operators.facts import current_facts, reconcile_facts
+from feedstar.operators.loadplan import FeedStar, WarehouseState, feed_star
 from feedstar.operators.outliers import series_outliers
-from feedstar.operators.rejects import quarantine_rejects, rejects_by_reason
+from feedstar.operators.rejects import rejects_by_reason
 from feedstar.plans import extract as extract_jobs
 from feedstar.plans import reload as reload_jobs
 from feedstar.plans import warehouse as wh
+from feedstar.plans.catch_up import catch_up
 from feedstar.plans.load import star_load, store_clean_batch, store_dimension
+from feedstar.plans.repair import repair_warehouse
 from feedstar.plans.warehouse import Warehouse
 from feedstar.session import work_folder
 from feedstar.sources.feed import to_loader_names
@@ -78,6 +80,11 @@ def _stored_month(t: TableSet, month: str) -> DataFrame:
     return t.stored_facts().where(F.col("date_sales") == F.lit(f"{month}-01").cast("date"))
 
 
+def _cursor_month(t: TableSet) -> F.Column:
+    cursor = extraction.current_cursor(t.cursor_history())
+    return F.lit(f"{cursor or '0001-01'}-01").cast("date")
+
+
 def _extraction_warehouse(spark: SparkSession, t: TableSet, job: str) -> Warehouse:
     """A warehouse with the extraction cursor alone."""
     return Warehouse(spark, work_folder(spark, job) + "/warehouse").adopt({wh.CURSOR: t.cursor_history()})
@@ -216,6 +223,20 @@ def unloaded_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extraction.unloaded_months(t.cursor_history(), t.load_log(), t.sales_feed())
 
 
+def reconcile_facts_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts against those that the feed gives, counted by month: matched, missing, unexpected, of another value, repeated."""
+    t = _tables(spark, tables_dir)
+    return reconcile_facts(_whole_feed(t).facts, t.stored_facts())
+
+
+def repair_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts after a repair: each with its copies and the keys that still have no dimension row."""
+    t = _tables(spark, tables_dir)
+    w = _new_warehouse(spark, t, "repair_warehouse", t.stored_facts())
+    found = repair_warehouse(w, t.sales_feed(), t.region_lookup())
+    return found.withColumns({key: F.col(key).cast("bigint") for key in ("id_province", "id_seasonal")})
+
+
 # --------------------------------------------------------------- dimensions
 
 def build_adjustment_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,18 +277,14 @@ def load_industry_dimension_job(spark: SparkSession, tables_dir: str) -> DataFra
     return store_dimension(w, wh.INDUSTRY, load_industry_dimension(_keyed(t), t.stored_industry()))
 
 
-def _plan_all(t: TableSet, mode: str = EARLIEST):
-    """The plan of loading the whole feed, for reports on its dimensions and
-    facts.  The clean rows feed several parts of the plan, so they are
-    checkpointed once instead of being recomputed by each."""
-    feed = t.sales_feed()
-    keyed = clean.with_keys(clean.clean_batch(feed)).checkpoint(eager=True)
-    return plan_load(feed, t.region_lookup(), _state(t), LOAD_TIME, mode, clean=keyed, with_log=False)
+def _whole_feed(t: TableSet) -> FeedStar:
+    """The dimensions and facts of loading the whole feed, for reports."""
+    return feed_star(t.sales_feed(), t.region_lookup(), _state(t))
 
 
 def resolve_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged facts with the adjustment label swapped for its id in the loaded dimension."""
-    return _plan_all(_tables(spark, tables_dir)).resolved
+    return _whole_feed(_tables(spark, tables_dir)).resolved
 
 
 def quarantine_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,9 +294,9 @@ def quarantine_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_rejects(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    p = _plan_all(t)
+    p = _whole_feed(t)
     w = Warehouse(spark, work_folder(spark, job)).create()
-    w.append(wh.REJECTS, quarantine_rejects(t.sales_feed(), p.region.available, p.industry.available))
+    w.append(wh.REJECTS, p.rejects)
     return w.rejects()
 
 
@@ -299,13 +316,13 @@ def current_sales_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejects_by_reason_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per month and reason."""
     t = _tables(spark, tables_dir)
-    p = _plan_all(t)
-    return rejects_by_reason(quarantine_rejects(t.sales_feed(), p.region.available, p.industry.available))
+    p = _whole_feed(t)
+    return rejects_by_reason(p.rejects)
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and estimated median and 90th percentile of fact values per industry code and year."""
-    return sketches.approx_value_quantiles(_plan_all(_tables(spark, tables_dir)).resolved)
+    return sketches.approx_value_quantiles(_whole_feed(_tables(spark, tables_dir)).resolved)
 
 
 # ---------------------------------------------------------------- fact loads
@@ -383,6 +400,16 @@ def month_by_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.facts()
 
 
+def catch_up_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracts and loads every month from the cursor to the first without rows; returns what each load did."""
+    t = _tables(spark, tables_dir)
+    feed = t.sales_feed()
+    # No month up to the cursor is loaded, so their facts stay where they are.
+    w = _new_warehouse(spark, t, "catch_up_run", t.stored_facts().where(F.col("date_sales") > _cursor_month(t)))
+    w.overwrite(wh.CURSOR, t.cursor_history())
+    return catch_up(w, feed, t.region_lookup(), w.root + "/../landing", w.root + "/../archive", START_MONTH, LOAD_TIME)
+
+
 def reload_late_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-extracts and reloads months that received rows after extraction; returns their facts."""
     t = _tables(spark, tables_dir)
@@ -450,11 +477,6 @@ def landing_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.file_lineage(_tables(spark, tables_dir).landing_files())
 
 
-def consume_landing_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pending files numbered in the order a queue consumer loads them."""
-    return landing.queue_order(_pending(_tables(spark, tables_dir)))
-
-
 def landing_backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending files, bytes and oldest waiting file per month."""
     return landing.landing_backlog(_pending(_tables(spark, tables_dir)))
@@ -472,12 +494,8 @@ def load_file_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- reports
 
-def _backfill_plan(t: TableSet):
-    return _plan_all(t, EARLIEST)
-
-
 def _backfill_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _backfill_plan(_tables(spark, tables_dir)).facts
+    return _whole_feed(_tables(spark, tables_dir)).facts
 
 
 def month_sales_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -491,7 +509,7 @@ def month_sales_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total and fact count per month, region and adjustment of a whole-feed load."""
-    p = _backfill_plan(_tables(spark, tables_dir))
+    p = _whole_feed(_tables(spark, tables_dir))
     return analytics.monthly_sales_by_region(p.facts, p.region.table, p.adjustment.table)
 
 
@@ -527,7 +545,7 @@ def _adjustment_id(adjustment_table: DataFrame, name: str) -> int | None:
 
 def adjusted_vs_unadjusted_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonally adjusted against unadjusted values for the same region, industry and month."""
-    p = _backfill_plan(_tables(spark, tables_dir))
+    p = _whole_feed(_tables(spark, tables_dir))
     adj = _adjustment_id(p.adjustment.table, SEASONALLY_ADJUSTED)
     un = _adjustment_id(p.adjustment.table, UNADJUSTED)
     return analytics.adjusted_vs_unadjusted_gap(p.facts, adj, un)
@@ -535,7 +553,7 @@ def adjusted_vs_unadjusted_gap(spark: SparkSession, tables_dir: str) -> DataFram
 
 def region_map_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each region's 2022 all-industries unadjusted total with its coordinates."""
-    p = _backfill_plan(_tables(spark, tables_dir))
+    p = _whole_feed(_tables(spark, tables_dir))
     un = _adjustment_id(p.adjustment.table, UNADJUSTED)
     return analytics.region_map_totals(p.facts, p.region.table, MAP_YEAR, ALL_INDUSTRIES_CODE, un)
 
@@ -602,19 +620,3 @@ def stream_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_folder(spark, "stream_stage_counts")
     run_stage_counts(lambda: _feed_stream(spark, tables_dir), root + "/counts", root + "/checkpoints")
     return read_stage_counts(spark, root + "/counts")
-
-
-def landing_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extracts the feed's months into a landing folder, then watches it and
-    loads each file as it arrives; returns the load log after the stream."""
-    from feedstar.streaming.landing_stream import load_landing_stream
-    from feedstar.streaming.star_stream import StreamingStarLoad
-
-    t = _tables(spark, tables_dir)
-    w = _new_warehouse(spark, t, "landing_file_stream")
-    landing_dir = w.root + "/../landing"
-    cursor_free = Warehouse(spark, w.root + "/../extract-state").create()
-    extract_jobs.extract_backfill(cursor_free, t.sales_feed(), landing_dir, START_MONTH, LOAD_TIME)
-    loader = StreamingStarLoad(w, t.region_lookup(), LOAD_TIME, file_names="file")
-    load_landing_stream(spark, loader, landing_dir, w.root + "/../stream-checkpoint", files_per_trigger=64)
-    return w.log()

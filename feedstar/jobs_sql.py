@@ -226,6 +226,41 @@ MONTH_2015_06 = "(SELECT * FROM sales_feed WHERE ref_date = '2015-06')"
 LOAD_FACTS_REPLACE_MONTHS_SQL = _load_sql(BATCH_2010, True)
 LOAD_FACTS_APPEND_SQL = _load_sql(BATCH_2010, False)
 STAR_BACKFILL_SQL = _load_sql("sales_feed", True)
+
+RECONCILE_FACTS_WITH_FEED_SQL = f"""
+WITH {CLEAN_CTES}, {DIMENSION_CTES},
+held AS (SELECT date_sales, id_province, id_seasonal, id_naics, value, count(*) AS copies FROM stored_facts GROUP BY ALL),
+months AS (SELECT date_sales FROM accepted UNION SELECT date_sales FROM held),
+e AS (
+  SELECT a.date_sales, count(*) AS n, count(h.copies) AS matched
+  FROM accepted a LEFT JOIN held h USING (date_sales, id_province, id_seasonal, id_naics, value) GROUP BY 1
+),
+h AS (
+  SELECT h.date_sales, count(*) AS n, sum(copies - 1) AS repeated,
+         count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM accepted a WHERE a.date_sales = h.date_sales AND a.id_province = h.id_province AND a.id_seasonal = h.id_seasonal
+             AND a.id_naics = h.id_naics AND a.value = h.value)
+           AND EXISTS (
+           SELECT 1 FROM accepted a WHERE a.date_sales = h.date_sales AND a.id_province = h.id_province AND a.id_seasonal = h.id_seasonal
+             AND a.id_naics = h.id_naics)) AS other_value
+  FROM held h GROUP BY 1
+)
+SELECT m.date_sales, coalesce(e.n, 0), coalesce(h.n, 0), coalesce(e.matched, 0), coalesce(e.n - e.matched, 0),
+       coalesce(h.n, 0) - coalesce(e.matched, 0), coalesce(h.other_value, 0), CAST(coalesce(h.repeated, 0) AS BIGINT)
+FROM months m LEFT JOIN e ON e.date_sales IS NOT DISTINCT FROM m.date_sales LEFT JOIN h ON h.date_sales IS NOT DISTINCT FROM m.date_sales
+"""
+
+REPAIR_WAREHOUSE_SQL = f"""
+WITH {CLEAN_CTES}, {DIMENSION_CTES}
+SELECT date_sales, id_province, id_seasonal, id_naics, value, count(*) AS copies,
+       list_filter([
+         CASE WHEN NOT coalesce(id_province IN (SELECT id FROM reg_dim), false) THEN 'id_province' END,
+         CASE WHEN NOT coalesce(id_seasonal IN (SELECT id FROM stored_adjustment), false) THEN 'id_seasonal' END,
+         CASE WHEN NOT coalesce(id_naics IN (SELECT id FROM ind_dim), false) THEN 'id_naics' END
+       ], lambda x: x IS NOT NULL) AS missing_keys
+FROM stored_facts GROUP BY date_sales, id_province, id_seasonal, id_naics, value
+"""
+
 STAR_LOAD_MONTH_SQL = f"WITH {clean_ctes(MONTH_2015_06)}, {DIMENSION_CTES} SELECT * FROM accepted"
 STAR_LOAD_RERUN_SQL = STAR_LOAD_MONTH_SQL
 
@@ -397,11 +432,6 @@ WHERE is_candidate AND NOT EXISTS (SELECT 1 FROM load_log g WHERE g.date_sales =
 
 OLDEST_PENDING_FILE_SQL = f"SELECT * FROM ({PENDING_LANDING_FILES_SQL}) ORDER BY modification_time, path LIMIT 1"
 
-CONSUME_LANDING_QUEUE_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY modification_time, path) AS INT) AS position, path, file_name, period
-FROM ({PENDING_LANDING_FILES_SQL})
-"""
-
 LANDING_BACKLOG_BY_MONTH_SQL = f"""
 SELECT period, count(*) AS files, sum(length) AS total_bytes, min(modification_time) AS oldest
 FROM ({PENDING_LANDING_FILES_SQL}) GROUP BY 1

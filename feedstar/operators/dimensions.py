@@ -60,7 +60,8 @@ class DimensionLoad:
     rejected: DataFrame
 
 
-def _always(df: DataFrame, key: str) -> DataFrame:
+def always_available(df: DataFrame, key: str) -> DataFrame:
+    """The keys of a dimension, each usable in every month."""
     return df.select(F.col(key).alias("key"), F.to_date(F.lit(ALWAYS)).alias("from_date"))
 
 
@@ -85,9 +86,9 @@ def load_adjustment_dimension(clean: DataFrame, stored: DataFrame, mode: str = E
     new = build_adjustment_dimension(clean, stored, mode)
     table = stored.unionByName(new.select("id", "name"))
     if mode == EARLIEST:
-        available = _always(table, "name")
+        available = always_available(table, "name")
     else:
-        available = _always(stored, "name").unionByName(
+        available = always_available(stored, "name").unionByName(
             new.select(F.col("name").alias("key"), period_to_date("first_month").alias("from_date"))
         )
     rejected = new.limit(0).select(F.col("name").alias("key"), F.lit("").alias("reason"))
@@ -176,9 +177,9 @@ def _choose(per_key: DataFrame, key: str, cols: list[str], fits: F.Column, store
     new_rows = accepted.select(key, *cols)
     table = stored.unionByName(new_rows)
     if mode == EARLIEST:
-        available = _always(table, key)
+        available = always_available(table, key)
     else:
-        available = _always(stored, key).unionByName(
+        available = always_available(stored, key).unionByName(
             accepted.select(F.col(key).alias("key"), period_to_date("month").alias("from_date"))
         )
     return DimensionLoad(table, new_rows, available, rejected)

@@ -39,21 +39,26 @@ def accept_facts(
     return out.select(*FACT_COLUMNS)
 
 
-def replace_months(stored: DataFrame, batch_facts: DataFrame, batch_months: DataFrame) -> DataFrame:
-    """The fact table after replacing every batch month: stored rows of other
-    months, unchanged with their repeats, plus the batch facts.
+def reconcile_facts(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Counts by month how distinct *stored* facts agree with the distinct *expected* ones.
 
-    ``batch_months`` holds ``date_sales`` (first of month), one row per month;
-    it is bounded by the calendar, so the anti join broadcasts it.
+    Both sides are stacked and grouped, so no join meets a large key.
     """
-    months = F.broadcast(batch_months.select("date_sales").distinct())
-    kept = conform_facts(stored).join(months, "date_sales", "left_anti")
-    return kept.unionByName(conform_facts(batch_facts))
-
-
-def append_facts(stored: DataFrame, batch_facts: DataFrame) -> DataFrame:
-    """The fact table after an append: every stored row plus the batch facts."""
-    return conform_facts(stored).unionByName(conform_facts(batch_facts))
+    typed = conform_facts(expected).select(*FACT_COLUMNS, F.lit(1).alias("expected"), F.lit(0).alias("held"))
+    both = typed.unionByName(conform_facts(stored).select(*FACT_COLUMNS, F.lit(0).alias("expected"), F.lit(1).alias("held")))
+    facts = both.groupBy(*FACT_COLUMNS).agg(F.max("expected").alias("expected"), F.sum("held").alias("copies"))
+    held = F.when(F.col("copies") > 0, 1).otherwise(0)
+    keys = [c for c in FACT_COLUMNS if c != "value"]
+    by_key = facts.groupBy(*keys).agg(
+        F.sum("expected").alias("expected_facts"), F.sum(held).alias("held_facts"), F.sum(held * F.col("expected")).alias("matched"),
+        F.sum(F.col("copies") - held).alias("repeated_rows"),
+    )
+    unexpected = F.col("held_facts") - F.col("matched")
+    return by_key.groupBy("date_sales").agg(
+        F.sum("expected_facts").alias("expected_facts"), F.sum("held_facts").alias("held_facts"), F.sum("matched").alias("matched"),
+        F.sum(F.col("expected_facts") - F.col("matched")).alias("missing"), F.sum(unexpected).alias("unexpected"),
+        F.sum(F.when(F.col("expected_facts") > 0, unexpected).otherwise(0)).alias("other_value"), F.sum("repeated_rows").alias("repeated_rows"),
+    )
 
 
 def current_facts(feed: DataFrame) -> DataFrame:

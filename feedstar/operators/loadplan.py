@@ -15,13 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedstar.config import REF_DATE
+from feedstar.config import ADJUSTMENT, GEO, REF_DATE
 from feedstar.functions import period_to_date
-from feedstar.operators.clean import clean_batch, with_keys
+from feedstar.operators.clean import clean_batch, wellformed_rows, with_keys
 from feedstar.operators.dimensions import (
     EARLIEST,
     REPLAY,
     DimensionLoad,
+    always_available,
     load_adjustment_dimension,
     load_industry_dimension,
     load_region_dimension,
@@ -89,7 +90,7 @@ def plan_load(
     if clean is None:
         clean = with_keys(clean_batch(batch))
     months = batch_months(clean)
-    if mode == REPLAY:
+    if mode == REPLAY and log_pairs is None:
         # A month-by-month replay only ever loads months that have clean rows.
         batch = batch.join(F.broadcast(months.select(F.col("period").alias(REF_DATE))), REF_DATE, "left_semi")
     adjustment = load_adjustment_dimension(clean, state.adjustment, mode)
@@ -106,4 +107,44 @@ def plan_load(
     return LoadPlan(clean, adjustment, region, industry, resolved, facts, rejects, months, log_rows)
 
 
-__all__ = ["EARLIEST", "REPLAY", "LoadPlan", "WarehouseState", "batch_months", "plan_load"]
+@dataclass
+class FeedStar:
+    """The dimensions and facts that one load of a whole feed gives."""
+
+    adjustment: DimensionLoad
+    region: DimensionLoad
+    industry: DimensionLoad
+    resolved: DataFrame
+    facts: DataFrame
+    rejects: DataFrame
+
+
+def series_members(feed: DataFrame) -> DataFrame:
+    """One row per series of well-formed rows with its first month: all that the dimensions are built from."""
+    keyed = with_keys(wellformed_rows(feed))
+    return keyed.groupBy("id_province", GEO, ADJUSTMENT, "id_naics", "name_naics").agg(F.min(REF_DATE).alias(REF_DATE))
+
+
+def feed_star(feed: DataFrame, lookup: DataFrame, state: WarehouseState) -> FeedStar:
+    """The star of ``feed`` over ``state``, for reports.
+
+    Only series and dimensions are checkpointed.  Facts and rejects stay
+    plans over the scan, so a report's filters and columns reach it, and they
+    join dimensions whose sizes are known.
+    """
+    series = series_members(feed).checkpoint()
+    adjustment = load_adjustment_dimension(series, state.adjustment)
+    region = load_region_dimension(series, lookup, state.region)
+    industry = load_industry_dimension(series, state.industry)
+    sizes = []
+    for load, key in ((adjustment, "name"), (region, "id"), (industry, "id")):
+        load.table = load.table.checkpoint()
+        load.available = always_available(load.table, key)
+        sizes.append(load.table.count())
+    resolved = resolve_adjustment(staged_facts(with_keys(wellformed_rows(feed))), adjustment.table, sizes[0])
+    facts = accept_facts(resolved, region.available, industry.available, *sizes[1:])
+    rejects = quarantine_rejects(feed, region.available, industry.available, *sizes[1:])
+    return FeedStar(adjustment, region, industry, resolved, facts, rejects)
+
+
+__all__ = ["EARLIEST", "REPLAY", "FeedStar", "LoadPlan", "WarehouseState", "batch_months", "feed_star", "plan_load", "series_members"]

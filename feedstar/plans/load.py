@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -37,7 +38,7 @@ from feedstar.config import (
 )
 from feedstar.operators.checks import IntegrityError, check_lengths, check_primary_key
 from feedstar.operators.clean import clean_batch, malformed_rows, with_keys
-from feedstar.operators.dimensions import EARLIEST, REPLAY, DimensionLoad
+from feedstar.operators.dimensions import ALWAYS, EARLIEST, REPLAY, DimensionLoad
 from feedstar.functions import period_or_null
 from feedstar.operators.facts import accept_facts
 from feedstar.operators.loadplan import LoadPlan, WarehouseState, plan_load
@@ -57,6 +58,8 @@ class LoadResult:
     new_adjustments: int
     rejected_keys: DataFrame
     log_rows: int
+    #: ``dimension, from_date``: the month each new member entered at; in a replay only.
+    entered: DataFrame
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -127,7 +130,9 @@ def star_load(
     ``log_pairs``: (period, file_name) entries to log; one ``YYYY-MM.csv``
     per month by default.
     ``fact_mode``: ``replace`` swaps in the batch's months (replays never
-    duplicate facts); ``append`` adds the batch facts to what is stored.
+    duplicate facts); ``append`` adds the batch facts to what is stored;
+    ``merge`` adds those that aren't stored yet and keeps earlier rejects, for
+    a file that holds only a part of its month.
     ``on_step`` is called with each step name after that step commits.
     """
     spark = warehouse.spark
@@ -167,7 +172,7 @@ def star_load(
     plan.resolved = resolve_adjustment(staged_facts(clean), plan.adjustment.table, n_adj)
     plan.facts = accept_facts(plan.resolved, plan.region.available, plan.industry.available, n_reg, n_ind)
     load_batch = batch
-    if mode == REPLAY:
+    if mode == REPLAY and log_pairs is None:
         load_batch = batch.join(
             F.broadcast(plan.months.select(F.col("period").alias(REF_DATE))), REF_DATE, "left_semi"
         )
@@ -196,16 +201,18 @@ def star_load(
         warehouse.replace_partitions(wh.FACTS, plan.facts, months)
     elif fact_mode == "append":
         warehouse.append(wh.FACTS, plan.facts)
+    elif fact_mode == "merge":
+        warehouse.add_facts(plan.facts, months)
     else:
         raise ValueError(f"unknown fact mode {fact_mode!r}")
     done("facts")
 
     # 3. rejects: every period the batch holds is replaced
-    if mode == REPLAY:
+    if mode == REPLAY and log_pairs is None:
         periods = [r["period"] for r in month_rows]
     else:
         periods = batch_periods
-    warehouse.replace_rejects(plan.rejects, periods)
+    warehouse.replace_rejects(plan.rejects, periods, keep=fact_mode == "merge")
     done("rejects")
 
     # 4. log rows, once the facts have committed
@@ -217,6 +224,10 @@ def star_load(
     rejected = plan.region.rejected.select(F.lit("region").alias("dimension"), "key", "reason").unionByName(
         plan.industry.rejected.select(F.lit("industry").alias("dimension"), F.col("key").cast("string"), "reason")
     )
+    entered = [
+        dim.available.where(F.col("from_date") > F.to_date(F.lit(ALWAYS))).select(F.lit(name).alias("dimension"), "from_date")
+        for name, dim in (("region", plan.region), ("industry", plan.industry), ("adjustment", plan.adjustment))
+    ]
     return LoadResult(
         months=sorted(str(r["period"]) for r in plan.months.collect()),
         new_regions=sizes["region_new"],
@@ -224,6 +235,7 @@ def star_load(
         new_adjustments=sizes["adjustment_new"],
         rejected_keys=rejected,
         log_rows=n_log,
+        entered=reduce(DataFrame.unionByName, entered),
     )
 
 

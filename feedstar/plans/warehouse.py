@@ -117,6 +117,23 @@ class Warehouse:
     def cursor_history(self) -> DataFrame:
         return self.read(CURSOR)
 
+    def all_rows(self) -> DataFrame:
+        """The rows of the dimensions, the facts and the log under one set of columns, for an export or a comparison."""
+        region = self.region().select(F.lit("region").alias("table_name"), F.col("id").cast("string").alias("id"), "name", "latitude", "longitude")
+        members = [
+            table.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("id"), "name")
+            for name, table in (("industry", self.industry()), ("adjustment", self.adjustment()))
+        ]
+        facts = self.facts().withColumn("date_sales", F.col("date_sales").cast("string")).withColumn("table_name", F.lit("facts"))
+        log = self.log().withColumn("id", F.col("id").cast("string")).withColumn("table_name", F.lit("log"))
+        rows = region
+        for more in (*members, facts, log):
+            rows = rows.unionByName(more, allowMissingColumns=True)
+        return rows.select(
+            "table_name", "id", "name", "latitude", "longitude", "date_sales", "id_province", "id_seasonal", "id_naics", "value",
+            "file_name", "file_date", "status",
+        )
+
     def _write(self, df: DataFrame, table: str, mode: str) -> None:
         out = conform(df, SCHEMAS[table])
         if table in PARTITIONS:
@@ -177,27 +194,37 @@ class Warehouse:
         if empty:
             self._clear_partitions(table, empty)
 
-    def replace_rejects(self, rejects: DataFrame, periods: Iterable) -> None:
-        """Replaces the rejects of the given periods.
-
-        Rows without a period can come from any batch, so none of them is
-        dropped: each distinct row is kept as often as the stored table or
-        *rejects* holds it, whichever is more.  Loading the same rows again
-        changes nothing.
+    def add_facts(self, facts: DataFrame, months: Iterable) -> None:
+        """Adds the facts of the given months that aren't stored yet; only those months are read."""
+        new = conform(facts, FACT_DDL)
+        held = self.facts().where(F.col("date_sales").isin(*months)) if months else self.facts().limit(0)
+        # Checkpointed, since it reads the table that it is added to.
+        absent = new.join(held, [new[c].eqNullSafe(held[c]) for c in new.columns], "left_anti").checkpoint()
+        self.append(FACTS, absent)
+
+    def replace_rejects(self, rejects: DataFrame, periods: Iterable, keep: bool = False) -> None:
+        """Replaces the rejects of the given periods; with *keep* adds to them.
+
+        Rows without a period can come from any batch, so they are always
+        added to.  Each distinct row is then kept as often as the stored table
+        or *rejects* holds it, whichever is more, so loading the same rows
+        again changes nothing.
         """
         # Few rows, which the writes below read several times.
         rejects = conform(rejects, REJECT_DDL).checkpoint()
-        if None in periods:
+        if keep or None in periods:
             columns = [F.col(c) for c in rejects.columns]
-            undated = F.col("period").isNull()
-            both = self.rejects().where(undated).select(*columns, F.lit(1).alias("stored")).unionByName(
-                rejects.where(undated).select(*columns, F.lit(0).alias("stored"))
+            kept_on = F.col("period").isNull()
+            if keep:
+                kept_on = F.coalesce(F.col("period").isin(*[p for p in periods if p is not None]), F.lit(None in periods))
+            both = self.rejects().where(kept_on).select(*columns, F.lit(1).alias("stored")).unionByName(
+                rejects.where(kept_on).select(*columns, F.lit(0).alias("stored"))
             )
             held = both.groupBy(*columns).agg(F.sum("stored").alias("old"), F.sum(1 - F.col("stored")).alias("new"))
             copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.greatest("old", "new")))
             # Checkpointed, since it reads the partition that is replaced.
             merged = held.select(*columns, copies.alias("copy")).drop("copy").checkpoint()
-            rejects = rejects.where(~undated).unionByName(merged)
+            rejects = rejects.where(~kept_on).unionByName(merged)
         self.replace_partitions(REJECTS, rejects, periods)
 
     def _clear_partitions(self, table: str, values: list) -> None:

@@ -47,7 +47,8 @@ CASES = {
     "pending_landing_files": (jobs.pending_landing_files, jobs_sql.PENDING_LANDING_FILES_SQL),
     "oldest_pending_file": (jobs.oldest_pending_file, jobs_sql.OLDEST_PENDING_FILE_SQL),
     "landing_file_lineage": (jobs.landing_file_lineage, jobs_sql.LANDING_FILE_LINEAGE_SQL),
-    "consume_landing_queue": (jobs.consume_landing_queue, jobs_sql.CONSUME_LANDING_QUEUE_SQL),
+    "repair_warehouse": (jobs.repair_warehouse_job, jobs_sql.REPAIR_WAREHOUSE_SQL),
+    "reconcile_facts_with_feed": (jobs.reconcile_facts_with_feed, jobs_sql.RECONCILE_FACTS_WITH_FEED_SQL),
     "load_file_log": (jobs.load_file_log, jobs_sql.LOAD_FILE_LOG_SQL),
     "star_load_month": (jobs.star_load_month, jobs_sql.STAR_LOAD_MONTH_SQL),
     "star_load_rerun": (jobs.star_load_rerun, jobs_sql.STAR_LOAD_RERUN_SQL),
