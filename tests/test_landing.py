@@ -2,15 +2,21 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import feed, lookup
 from feedstar.operators.extraction import backfill_run, next_extract_month, target_month
+from feedstar.operators.dimensions import REPLAY
 from feedstar.plans import warehouse as wh
+from feedstar.plans.catch_up import catch_up
 from feedstar.plans.extract import extract_backfill, extract_next_month
 from feedstar.plans.load import star_load
 from feedstar.plans.queue import consume_landing_queue, pending_queue
+from feedstar.plans.repair import QUARANTINE, repair_warehouse
 from feedstar.plans.warehouse import Warehouse
+from feedstar.sources.csv import WRITE_OPTIONS
+from feedstar.sources.landing import list_landing_folder
 from test_loads import ROWS, seeded, tables
 
 T = dt.datetime(2027, 1, 1)
@@ -57,30 +63,72 @@ def test_extract_round_trip_keeps_text(spark, scratch):
     assert sorted(r["cursor"] for r in w.cursor_history().collect()) == ["2020-01", "2020-02"]
 
 
-def test_queue_consumes_oldest_first_and_resumes(spark, scratch):
+def test_queue_loads_logs_then_archives_and_resumes(spark, scratch):
     f = feed(spark, [r for r in ROWS if r[0] != "2020-13"])
-    landing = scratch + "/landing"
-    extract_backfill(Warehouse(spark, scratch + "/x").create(), f, landing, "2020-01", T)
+    landing, archive = scratch + "/landing", scratch + "/archive"
+    # Two rows a file, so that months are split over part files.
+    months = f.coalesce(1).withColumn("period", F.col("ref_date")).write.options(**WRITE_OPTIONS)
+    months.option("maxRecordsPerFile", 2).partitionBy("period").csv(landing)
     w = seeded(spark, scratch + "/w")
-    assert pending_queue(w, landing).count() == 3
+    files = pending_queue(w, landing).count()
+    assert files > 3
+    steps = []
 
-    def stop(batch_id, step):
-        if batch_id == 1 and step == "facts":
+    def stop(step):
+        steps.append(step)
+        if steps.count("facts") == 2:
             raise RuntimeError("made-up stop for the test")
 
-    try:
-        consume_landing_queue(w, landing, lookup(spark), T, on_step=stop)
-    except RuntimeError:
-        pass
-    assert pending_queue(w, landing).count() == 2
-    consume_landing_queue(w, landing, lookup(spark), T)
-    assert pending_queue(w, landing).count() == 0
-    assert consume_landing_queue(w, landing, lookup(spark), T) == []
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        consume_landing_queue(w, landing, archive, lookup(spark), T, files_per_load=2, on_step=stop)
+    assert list_landing_folder(spark, archive).count() == 2
+    assert pending_queue(w, landing).count() == files - 2
+    assert consume_landing_queue(w, landing, archive, lookup(spark), T, files_per_load=2).count() == files - 2
+    assert list_landing_folder(spark, archive).count() == files
+    logged = w.log().where("file_name like 'part-%'")
+    assert logged.count() == logged.select("date_sales", "file_name").distinct().count() == files
 
     b = seeded(spark, scratch + "/b")
-    star_load(b, f, lookup(spark), T)
-    got, want = tables(w), tables(b)
-    for t in (wh.REGION, wh.INDUSTRY, wh.ADJUSTMENT, wh.FACTS, wh.REJECTS):
-        assert got[t] == want[t], t
-    logged = w.log().where(F.col("status") == "Processed").collect()
-    assert len(logged) == 3 and all(r["file_name"].startswith("part-") for r in logged)
+    star_load(b, f, lookup(spark), T, mode=REPLAY)
+    for month in ("2020-01-01", "2020-02-01", "2020-03-01"):
+        found, whole = ({tuple(r) for r in x.facts().where(F.col("date_sales") == month).collect()} for x in (w, b))
+        assert whole <= found, month
+
+
+def test_catch_up_equals_one_load_a_month(spark, scratch):
+    f = feed(spark, ROWS + [("2020-05", "North", "X35", "Unadjusted", "Food [311]", "1")])
+    w, b = seeded(spark, scratch + "/w"), seeded(spark, scratch + "/b")
+    run = lambda: catch_up(w, f, lookup(spark), scratch + "/landing", scratch + "/archive", "2020-01", T)
+    report = {r["month"]: tuple(r)[1:] for r in run().collect()}
+    expected = {}
+    for month in ("2020-01", "2020-02", "2020-03"):
+        rows = f.where(F.col("ref_date") == month)
+        load = star_load(b, rows, lookup(spark), T)
+        date = F.date_format("date_sales", "yyyy-MM") == month
+        expected[month] = (
+            rows.count(), b.facts().where(date).distinct().count(), b.rejects().where(F.col("period") == month).count(),
+            load.new_regions, load.new_industries, load.new_adjustments,
+        )
+    assert report == expected
+    before = tables(w)
+    assert before == tables(b)
+    assert list_landing_folder(spark, scratch + "/archive").count() == 3
+    assert run().count() == 0 and tables(w) == before
+
+
+def test_repair_keeps_facts_once_and_is_done_after_one_run(spark, scratch):
+    day = dt.date(2020, 1, 1)
+    facts = [(day, 35, 2, "311", 1.0), (day, 35, 2, "311", 1.0), (day, 24, 2, "500", 2.0), (day, 77, 9, "311", 3.0), (dt.date(2020, 2, 1), 35, 2, "311", 4.0)]
+    w = seeded(spark, scratch + "/w")
+    w.overwrite(wh.FACTS, spark.createDataFrame(facts, wh.SCHEMAS[wh.FACTS]))
+    found = {tuple(r)[1:5]: (r["copies"], r["missing_keys"]) for r in repair_warehouse(w, feed(spark, ROWS), lookup(spark)).collect()}
+    assert found == {
+        (35, 2, "311", 1.0): (2, []), (24, 2, "500", 2.0): (1, []), (77, 9, "311", 3.0): (1, ["id_province", "id_seasonal"]), (35, 2, "311", 4.0): (1, []),
+    }
+    kept = sorted(r["value"] for r in w.facts().collect())
+    assert kept == [1.0, 2.0, 4.0]
+    assert {r["id"] for r in w.region().collect()} == {24, 35}
+    aside = lambda: [r["value"] for r in spark.read.parquet(w.path(QUARANTINE)).collect()]
+    assert aside() == [3.0]
+    repair_warehouse(w, feed(spark, ROWS), lookup(spark))
+    assert sorted(r["value"] for r in w.facts().collect()) == kept and aside() == [3.0]
