@@ -31,6 +31,7 @@ ASIDE_NAMES = re.compile(
     r"|sidebar|social|sponsor(?:ed)?|subscribe|widget)(?![a-z])",
     re.IGNORECASE,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A start tag of the key ends an open element of these names.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SPACE = re.compile(r"\s+")
@@ -110,22 +111,59 @@ def measure(nodes: list[Node]) -> None:
 
 
 def main_node(root: Node, nodes: list[Node]) -> Node:
-    """The subtree with the largest density sum.
+    """The subtree that holds the article with all its parts.
 
-    The least density on the path from the body to that node is the
-    threshold: the highest node below the body that reaches it, and holds the
-    densest node, is the article with all its parts.
+    The element with the largest density sum may be one part of several.  So
+    the parts beside it are taken in, level by level, up to <main> or the body.
+    An <article> is whole as it is; only other articles are taken in beside it.
     """
-    best = max((x for x in nodes if not x.aside), key=lambda x: x.density_sum, default=root)
-    path = []
-    node = best
-    while node.parent and node.name != "body":
-        path.append(node)
-        node = node.parent
-    if not path:
-        return best
-    threshold = min(x.density for x in path)
-    return next(x for x in reversed(path) if x.density >= threshold and x.density_sum >= 0.5 * best.density_sum)
+    path = [max((x for x in nodes if not x.aside), key=lambda x: x.density_sum, default=root)]
+    while path[-1].parent and path[-1].name not in ("main", "body"):
+        path.append(path[-1].parent)
+    first = max((i for i, x in enumerate(path) if x.name == "article"), default=0)
+    least = min((x.chars - x.link_chars) / x.tags for x in path) / 2
+    for here, above in zip(path[first:], path[first + 1 :]):
+        above.parts = parts_beside(here, above.parts, least, path[first].name == "article")
+    return path[-1]
+
+
+def parts_beside(here: Node, parts: list[Node | str], least: float, articles: bool) -> list[Node | str]:
+    """Of *parts*, *here* and what belongs to the same text.
+
+    That is text with *least* characters a tag outside links, or a tenth of
+    what *here* has, and all between, but for blocks of links.  Headings
+    before it and the rest of a running line belong to it too.
+    """
+
+    def linked(part: Node | str) -> bool:
+        return isinstance(part, Node) and part.name not in INLINE and 2 * part.link_chars > part.chars
+
+    def belongs(part: Node | str) -> bool:
+        if part is here:
+            return True
+        if isinstance(part, str):
+            plain, tags = len(part.strip()), 1
+        else:
+            plain, tags = 0 if part.aside else part.chars - part.link_chars, part.tags
+        if articles and (isinstance(part, str) or part.name != "article"):
+            return False
+        return plain > 0 and not linked(part) and (plain / tags >= least or 10 * plain >= here.chars - here.link_chars)
+
+    def running(part: Node | str) -> bool:
+        return isinstance(part, str) and bool(part.strip()) or isinstance(part, Node) and part.name in INLINE
+
+    def leads(part: Node | str) -> bool:
+        return isinstance(part, Node) and part.name in HEADINGS or isinstance(part, str) and not part.strip()
+
+    if articles:
+        return [part for part in parts if belongs(part)]
+    taken = [i for i, part in enumerate(parts) if belongs(part)]
+    start, end = taken[0], taken[-1] + 1
+    while start and (running(parts[start]) and running(parts[start - 1]) or leads(parts[start - 1])):
+        start -= 1
+    while end < len(parts) and running(parts[end - 1]) and running(parts[end]):
+        end += 1
+    return [part for part in parts[start:end] if part is here or not linked(part)]
 
 
 def blocks(node: Node) -> list[str]:

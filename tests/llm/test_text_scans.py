@@ -91,6 +91,16 @@ def test_page_texts(spark):
     assert found[4][0] == "deep" and found[5][0] == "yes"
 
 
+def test_page_texts_of_several_parts(spark):
+    parts = [[f"Part {k} line {i} " + "tells more of the river and the town " * 5 for i in range(10)] for k in range(3)]
+    lines = [line.strip() for part in parts for line in part]
+    body = "".join("<section>" + "".join(f"<p>{line}</p>" for line in part) + "</section>" for part in parts)
+    menu, end = "<div><a href=1>Menu</a> <a href=2>More</a></div>", "<div>Some firm</div>"
+    pages = [f"<body>{menu}{open_}{body}{close}{end}</body>" for open_, close in (("<article>", "</article>"), ("<div>", "</div>"), ("", ""))]
+    found = by_id(extract_main_text(spark.createDataFrame(list(enumerate(pages)), "doc_id long, html string")), "text")
+    assert all(found[i][0].split("\n\n") == lines for i in range(3))
+
+
 def test_benchmark_leaks(spark):
     item = "Which of the seven rivers in the northern valley carries the most water in a dry summer, and why does it?"
     edited = item.replace("seven", "sevn").replace("carries", "carrries")
