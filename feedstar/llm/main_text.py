@@ -25,23 +25,42 @@ INLINE = frozenset(
 )
 #: Elements that never hold the article's own text.
 ASIDE = frozenset("nav header footer aside form button select head dialog menu object audio video canvas".split())
-ASIDE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary"""
-    r"|consent|cookies?|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|share|sharing"
-    r"|sidebar|social|sponsor(?:ed)?|subscribe|widget)(?![a-z])",
-    re.IGNORECASE,
+#: Elements that may also wrap a whole page; classes, ids and roles of the others can name its layout.
+WRAPPERS = frozenset(["form"])
+ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies footer header masthead"
+    " menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that leave a name's meaning as it is: site-header is a header, but with-sidebar is no sidebar.
+PLACE_WORDS = frozenset(
+    "area bar block bottom box buttons container global inner left links list main page posts primary right secondary side site slot sub top unit wrap wrapper".split()
+)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+WORD = re.compile("[a-z]{2,}")
+#: The share of a page's text that only its layout holds.
+LAYOUT_SHARE = 0.8
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A start tag of the key ends an open element of these names.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SPACE = re.compile(r"\s+")
 
 
+def names_aside(attributes: str) -> bool:
+    """Whether a class, id or role as a whole names something beside the article."""
+    for values in NAMES.findall(attributes):
+        for name in "".join(values).lower().split():
+            words = set(WORD.findall(name))
+            if words & ASIDE_WORDS and words <= ASIDE_WORDS | PLACE_WORDS:
+                return True
+    return False
+
+
 @dataclass
 class Node:
     name: str
     parent: Node | None
     aside: bool = False
+    named_aside: bool = False
     parts: list[Node | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 1
@@ -78,15 +97,43 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             if above.name not in INLINE:
                 break
             above = above.parent
-        node = Node(name, here, here.aside or name in ASIDE or name not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(token[4])))
+        named = name in WRAPPERS or name not in ("html", "body", "article", "main") and names_aside(token[4])
+        node = Node(name, here, here.aside or name in ASIDE - WRAPPERS, named)
         here.parts.append(node)
         nodes.append(node)
         if name not in VOID and not token[4].endswith("/"):
             here = node
     here.parts.append(page[at:])
+    mark_named(nodes)
     return root, nodes
 
 
+def mark_named(nodes: list[Node]) -> None:
+    """Set aside the elements whose names say so, with all they hold.
+
+    A name can also describe the layout of the page it wraps.  So what holds
+    the page's <main> or first <article> stays, and on a page without these
+    what holds nearly all text outside links.
+    """
+    if not any(node.named_aside for node in nodes):
+        return
+    free = [node for node in nodes if not node.aside]
+    inside = next((x for name in ("main", "article") for x in free if x.name == name), None)
+    if inside:
+        while inside := inside.parent:
+            inside.named_aside = False
+    else:
+        plain: dict[int, int] = {}
+        for node in reversed(free):
+            own = sum(len(part.strip()) if isinstance(part, str) else plain.get(id(part), 0) for part in node.parts)
+            plain[id(node)] = 0 if node.name == "a" else own
+        for node in free:
+            if plain[id(node)] > LAYOUT_SHARE * plain[id(nodes[0])]:
+                node.named_aside = False
+    for node in nodes:
+        node.aside = node.aside or node.named_aside or bool(node.parent and node.parent.aside)
+
+
 def measure(nodes: list[Node]) -> None:
     """Link-adjusted characters per tag of every node, and the sum of its children's."""
     for node in reversed(nodes):

@@ -101,6 +101,20 @@ def test_page_texts_of_several_parts(spark):
     assert all(found[i][0].split("\n\n") == lines for i in range(3))
 
 
+def test_page_texts_below_layout_names(spark):
+    text = "<p>" + "The river runs down to a small town. " * 9 + "</p>"
+    side = "<div class='sidebar'>Side</div><div id='site-header'>Head</div><div id='comments'><article><p>Nice!</p></article></div>"
+    pages = [
+        f"<body><div class='layout with-sidebar'><article>{text}</article>{side}</div></body>",
+        f"<body><div id='page' class='no-comments'><div>{text}{text}</div>{side}</div></body>",
+        f"<body><div id='sidebar'><article>{text}</article>{side}</div></body>",
+        f"<body><form class='widget'><div>{text}{text}</div></form></body>",
+    ]
+    found = by_id(extract_main_text(spark.createDataFrame(list(enumerate(pages)), "doc_id long, html string")), "text")
+    line = text[3:-4].strip()
+    assert [found[i][0] for i in range(4)] == [line, f"{line}\n\n{line}", line, f"{line}\n\n{line}"]
+
+
 def test_benchmark_leaks(spark):
     item = "Which of the seven rivers in the northern valley carries the most water in a dry summer, and why does it?"
     edited = item.replace("seven", "sevn").replace("carries", "carrries")
