@@ -23,7 +23,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: Words that make a nearby random string suspicious.
 SENSITIVE = ("passw", "secret", "token", "api", "credential", "auth", "bearer", "private", "pwd", "akia")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+#: Not the signs that pad the end of a value.
+INNER_EQUALS = re.compile("=+(?=[^=])")
 
 #: Identifiers and fragments of ordinary code and configuration; what they spell is not novel.
 IDENTIFIERS = (
@@ -71,13 +74,17 @@ class NoveltyScan:
         marks = sorted(m.start() for word in SENSITIVE for m in re.finditer(word, folded))
         found = []
         for m in CANDIDATE.finditer(text):
-            mark = bisect.bisect_right(marks, m.start()) - 1
-            if mark < 0 or m.start() - marks[mark] > self.context:
-                continue
-            if any(start < m.end() and m.start() < end for start, _, end in taken):
-                continue
-            if self.is_novel(text[max(0, m.start() - self.context) : m.start()], m[0]):
-                found.append((m.start(), 3, m.end()))
+            # In NAME=value the value is the secret and the name belongs to its surroundings.
+            value = m.start() + max((x.end() for x in INNER_EQUALS.finditer(m[0])), default=0)
+            for start in sorted({value, m.start()}, reverse=True):
+                mark = bisect.bisect_right(marks, start) - 1
+                if m.end() - start < SHORTEST or mark < 0 or start - marks[mark] > self.context:
+                    continue
+                if any(begin < m.end() and start < end for begin, _, end in taken):
+                    continue
+                if self.is_novel(text[max(0, start - self.context) : start], text[start : m.end()]):
+                    found.append((start, 3, m.end()))
+                    break
         return found
 
     def is_novel(self, before: str, candidate: str) -> bool:
@@ -117,7 +124,8 @@ def find_secrets(docs: DataFrame, text: str = "text", context: int = 48, least_s
     (digest of their spans), ``spans`` and ``secrets`` (all spans, with text).
     A candidate of 16 or more characters that follows a sensitive word within
     *context* characters is reported when compressing it after its
-    surroundings takes at least *least_share* bytes a character.
+    surroundings takes at least *least_share* bytes a character.  Of NAME=value
+    the value is measured, and the name can be the sensitive word.
 
     Null and empty texts hold no secrets.  Repeated rows are scanned alike.
     """

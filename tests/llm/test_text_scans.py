@@ -67,6 +67,13 @@ def test_secrets(spark):
     assert found[7][4] == "" and found[8][0] == 0
 
 
+def test_secrets_in_settings(spark):
+    value = "q7Zp0Vt9Lx2Rw8Ky5Bn1Hd6"
+    texts = [f"AWS_SECRET_ACCESS_KEY={value}/a+b", f"DB_PWD={value}", f"run --env=DB_PWD={value}==", "AUTH_MODE=configuration_password_field", f"COLOUR={value}"]
+    found = by_id(find_secrets(rows(spark, texts)), "spans")
+    assert [found[i][0] for i in range(5)] == ["novel:22:49", "novel:7:30", "novel:17:42", "", ""]
+
+
 def test_licenses(spark):
     texts = [None, "", "Released under the MIT-License. MIT license", "Relased under the MIT Licence!", "all rights reserved", "permit licensees", "LICENSED UNDER CC BY-SA 4.0"]
     found = by_id(find_licenses(rows(spark, texts)), "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
