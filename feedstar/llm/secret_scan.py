@@ -25,6 +25,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE = ("passw", "secret", "token", "api", "credential", "auth", "bearer", "private", "pwd", "akia")
 SHORTEST = 16
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
+#: Changes of case for each letter: about 0.5 in random letters, under 0.3 in names like AbstractProxyFactory.
+CASE_CHANGES = 0.35
 #: Not the signs that pad the end of a value.
 INNER_EQUALS = re.compile("=+(?=[^=])")
 
@@ -88,8 +90,13 @@ class NoveltyScan:
         return found
 
     def is_novel(self, before: str, candidate: str) -> bool:
-        """Digits and letters mixed, and nearly every byte is new to the compressor."""
-        if candidate.isalpha() or not any(c.isalpha() for c in candidate):
+        """Nearly every byte is new to the compressor, which a rare word or a plain number can be too.
+
+        So letters alone must also change their case more often than joined words do.
+        """
+        if not any(c.isalpha() for c in candidate):
+            return False
+        if candidate.isalpha() and sum(a.isupper() != b.isupper() for a, b in zip(candidate, candidate[1:])) < CASE_CHANGES * len(candidate):
             return False
         head = before.encode("utf-8", "replace")
         marginal = len(self.size.compress(head + candidate.encode())) - len(self.size.compress(head))
@@ -125,7 +132,9 @@ def find_secrets(docs: DataFrame, text: str = "text", context: int = 48, least_s
     A candidate of 16 or more characters that follows a sensitive word within
     *context* characters is reported when compressing it after its
     surroundings takes at least *least_share* bytes a character.  Of NAME=value
-    the value is measured, and the name can be the sensitive word.
+    the value is measured, and the name can be the sensitive word.  Digits alone
+    and letters of one case are never reported, since numbers and rare words
+    compress as badly as random ones.
 
     Null and empty texts hold no secrets.  Repeated rows are scanned alike.
     """

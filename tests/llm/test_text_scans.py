@@ -74,6 +74,12 @@ def test_secrets_in_settings(spark):
     assert [found[i][0] for i in range(5)] == ["novel:22:49", "novel:7:30", "novel:17:42", "", ""]
 
 
+def test_secrets_of_letters_only(spark):
+    texts = ["bearer qZpVtbLxRwKyBnHdTaGs", "bearer AbstractSingletonProxyFactoryBean", "token uncharacteristically", "token 20240131120000000"]
+    found = by_id(find_secrets(rows(spark, texts)), "spans")
+    assert [found[i][0] for i in range(4)] == ["novel:7:27", "", "", ""]
+
+
 def test_licenses(spark):
     texts = [None, "", "Released under the MIT-License. MIT license", "Relased under the MIT Licence!", "all rights reserved", "permit licensees", "LICENSED UNDER CC BY-SA 4.0"]
     found = by_id(find_licenses(rows(spark, texts)), "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
