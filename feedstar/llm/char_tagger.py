@@ -24,6 +24,9 @@ SHAPES = {
     3: re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14}"),
 }
 
+#: What every text of these shapes holds.
+MARKS = re.compile(r"[0-9@]|\(at\)|\[at\]")
+
 
 def _ids(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
@@ -152,36 +155,60 @@ class CharTagger:
     def spans(self, texts: list[str], windows_at_once: int = 2048) -> list[list[tuple[int, int, int]]]:
         """(kind index, start, end) spans of each text.
 
-        Overlapping windows cover every text.  Each kind of span holds a digit
-        or an at sign, so windows without either are plain and need no
-        reading.  Where windows overlap, a character takes its tag from the
-        window in which it lies deepest; runs of one tag over the whole text
-        are the candidate spans.
+        Overlapping windows cover every text.  Where they overlap, a character
+        takes its tag from the window in which it lies deepest; runs of one tag
+        over the whole text are the candidate spans.
+
+        The shape of every kind holds one of ``MARKS``, so only runs that reach
+        a block with a mark can become spans.  Those blocks are read, and the
+        ones beside them for as long as a run goes on; the spans are those of
+        reading every window.
         """
-        jobs: list[tuple[int, int]] = []
-        codes = {}
+        codes, tags, depth, read, wanted = {}, {}, {}, {}, {}
         for i, text in enumerate(texts):
-            starts = sorted({m.start() // STRIDE for m in re.finditer("[0-9@]", text)})
-            if starts:
-                codes[i] = _ids(text)
-                jobs += [(i, s * STRIDE) for s in sorted({max(0, s + d) for s in starts for d in (-1, 0)})]
-        tags = {i: np.zeros(len(c), np.int8) for i, c in codes.items()}
-        depth = {i: np.full(len(c), -1, np.int16) for i, c in codes.items()}
-        inside = np.minimum(np.arange(WINDOW), WINDOW - 1 - np.arange(WINDOW)).astype(np.int16)
-        for at in range(0, len(jobs), windows_at_once):
-            part = jobs[at : at + windows_at_once]
-            ids = np.zeros((WINDOW, len(part)), np.int64)
-            for k, (i, start) in enumerate(part):
-                piece = codes[i][start : start + WINDOW]
-                ids[: len(piece), k] = piece
-            for k, decoded in enumerate(self.decode(ids).T):
-                i, start = part[k]
-                size = min(WINDOW, len(codes[i]) - start)
-                deeper = inside[:size] > depth[i][start : start + size]
-                tags[i][start : start + size][deeper] = decoded[:size][deeper]
-                depth[i][start : start + size][deeper] = inside[:size][deeper]
+            blocks = {at // STRIDE for m in MARKS.finditer(text) for at in (m.start(), m.end() - 1)}
+            if blocks:
+                codes[i], wanted[i], read[i] = _ids(text), blocks, (set(), set())
+                tags[i], depth[i] = np.zeros(len(text), np.int8), np.full(len(text), -1, np.int16)
+        while wanted:
+            jobs = []
+            for i, blocks in wanted.items():
+                whole, windows = read[i]
+                whole |= blocks
+                new = {k for b in blocks for k in (b - 1, b) if k >= 0} - windows
+                windows |= new
+                jobs += [(i, k * STRIDE) for k in sorted(new)]
+            for at in range(0, len(jobs), windows_at_once):
+                self._tag(jobs[at : at + windows_at_once], codes, tags, depth)
+            wanted = {i: more for i, blocks in wanted.items() if (more := _runs_on(tags[i], blocks) - read[i][0])}
+        for i, (whole, _) in read.items():
+            seen = np.zeros(-(-len(tags[i]) // STRIDE), bool)
+            seen[list(whole)] = True
+            tags[i][~np.repeat(seen, STRIDE)[: len(tags[i])]] = 0
         return [_runs(text, tags[i]) if i in tags else [] for i, text in enumerate(texts)]
 
+    def _tag(self, jobs: list[tuple[int, int]], codes: dict, tags: dict, depth: dict) -> None:
+        """Read the windows at (text, start) and keep the tags of characters that lie deeper in them than in others."""
+        inside = np.minimum(np.arange(WINDOW), WINDOW - 1 - np.arange(WINDOW)).astype(np.int16)
+        ids = np.zeros((WINDOW, len(jobs)), np.int64)
+        for k, (i, start) in enumerate(jobs):
+            piece = codes[i][start : start + WINDOW]
+            ids[: len(piece), k] = piece
+        for k, decoded in enumerate(self.decode(ids).T):
+            i, start = jobs[k]
+            size = min(WINDOW, len(codes[i]) - start)
+            # Of two windows in which a character lies equally deep, the first counts.
+            deeper = inside[:size] > depth[i][start : start + size]
+            tags[i][start : start + size][deeper] = decoded[:size][deeper]
+            depth[i][start : start + size][deeper] = inside[:size][deeper]
+
+
+def _runs_on(tags: np.ndarray, blocks: set[int]) -> set[int]:
+    """The blocks beside *blocks* into which a run of theirs may go on."""
+    last = (len(tags) - 1) // STRIDE
+    before = {b - 1 for b in blocks if b and tags[b * STRIDE]}
+    return before | {b + 1 for b in blocks if b < last and tags[(b + 1) * STRIDE - 1]}
+
 
 def _runs(text: str, tags: np.ndarray) -> list[tuple[int, int, int]]:
     """Runs of one tag, trimmed to what has the shape of its kind and isn't part of a longer word."""

@@ -56,6 +56,20 @@ def test_tagger_on_unseen_examples():
     assert right >= 0.95 * sum(map(len, found))
 
 
+def test_tagger_finds_spelled_out_addresses_and_what_reading_everything_finds():
+    tagger = trained_tagger()
+    plain = "the river runs down to a small town where people trade cloth and grain " * 3
+    address = "anna.berg (at) mail.example.com"
+    text = f"{plain}{address} {plain}"
+    assert tagger.spans([text]) == [[(0, len(plain), len(plain) + len(address))]]
+    examples = labelled_examples(300, seed=5)
+    texts = [text, *("".join(part + plain[: 40 * (i % 5)] for part, _ in examples[i : i + 6]) for i in range(0, 300, 6))]
+    some = tagger.spans(texts)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("feedstar.llm.char_tagger.MARKS", re.compile(r"[\s\S]"))
+        assert tagger.spans(texts) == some
+
+
 def test_secrets(spark):
     random = "q7Zp0Vt9Lx2Rw8Ky5Bn1Hd6"
     texts = [None, "", 'API_KEY: "abcdefgh1"', "password=short", "AKIAABCDEFGHIJKL", "x" + "0a" * 16, f"the bearer is {random} here", f"{random} alone", "ſecret=abcdefgh1"]
