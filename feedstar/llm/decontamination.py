@@ -13,8 +13,8 @@ from feedstar.llm.batches import score_texts
 
 #: Characters in a gram, and in a passage for each edit it may have.  Twice as many leave every passage a gram to find.
 GRAM, CHARS_PER_EDIT = 12, 24
-#: Long items are cut into overlapping passages, so that a part of one is found too.
-PASSAGE, PASSAGE_STEP = 120, 60
+#: Items over WHOLE characters are cut into overlapping passages, so that a part of one is found too.
+WHOLE, PASSAGE, PASSAGE_STEP = 120, 60, 10
 #: Characters of the benchmark that one scan of the documents holds in memory.
 MOST_CHARS = 2_000_000
 
@@ -59,11 +59,9 @@ class PassageIndex:
                 if folded:
                     self.short.setdefault(folded, []).append(item)
                 continue
-            starts = list(range(0, max(1, len(folded) - PASSAGE), PASSAGE_STEP))
-            if len(folded) > PASSAGE:
-                starts.append(len(folded) - PASSAGE)
-            for start in starts:
-                codes = _codes(folded[start : start + PASSAGE])
+            size = PASSAGE if len(folded) > WHOLE else len(folded)
+            for start in [*range(0, len(folded) - size, PASSAGE_STEP), len(folded) - size]:
+                codes = _codes(folded[start : start + size])
                 self.passages.append((item, codes, len(codes) // CHARS_PER_EDIT))
         grams = [_grams(codes) for _, codes, _ in self.passages]
         every = np.concatenate([np.empty(0, np.uint32), *grams])
@@ -149,8 +147,9 @@ def _build(items: list[tuple[int, str]]) -> Callable:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """*docs* with ``leaks``: the benchmark items that each whole text quotes.
 
-    An item is found if the text holds it, or 180 characters of it, with at
-    most one edit for each 24 characters; case and white space don't matter.
+    An item is found if the text holds it with at most one edit for each 24
+    characters.  Of an item over 120 characters, any 70 in a row with at most
+    two edits are enough.  Case and white space don't matter.
     Items under 12 characters are found only where they are the whole text.
     ``start`` and ``end`` count characters of the folded text.
 

@@ -156,6 +156,16 @@ def test_benchmark_leaks(spark):
     assert nothing.where(F.size("leaks") > 0).count() == 0
 
 
+def test_partial_quotes_of_a_long_item(spark):
+    item = " ".join(f"{word}{i * i % 97}" for i, word in enumerate("river valley summer water town cloth grain trade people small carry north".split() * 4))[:240]
+    quotes = [item[at : at + size].strip() for size in (72, 100, 160) for at in range(0, 240 - size + 1)]
+    edited = [quote[:30] + "#" + quote[31:] for quote in quotes]
+    texts = [f"some other text {quote} and its end" for quote in quotes + edited] + [f"no quote but {item[50:90]} here"]
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    found = by_id(find_leaks(rows(spark, texts), benchmark), "leaks")
+    assert [len(found[i][0]) for i in range(len(texts))] == [1] * (len(texts) - 1) + [0]
+
+
 def test_quality_of_unseen_documents(spark):
     words = "the river runs down to a small town where people trade cloth and grain each day".split()
     line = lambda i: " ".join(words[(i * k) % len(words)] for k in range(1, 12)).capitalize() + "."
