@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from feedstar.llm.batches import score_texts
 
-#: Labelled documents that the model is fitted to at most, and lines of each that it looks at.
-TRAINING_DOCS, TRAINING_LINES = 2000, 200
+#: Labelled documents that the model is fitted to at most.
+TRAINING_DOCS = 2000
 #: Bytes by kind; bytes above 127 belong to letters.
 KINDS = np.full(256, 1, np.uint8)
 KINDS[:128] = 4
@@ -133,10 +133,10 @@ def fit(documents: list[np.ndarray], sizes: list[np.ndarray], good: np.ndarray,
     return model
 
 
-def _features(most: int):
+def _features():
     def score(texts: list[str]) -> dict[str, list]:
         found = [line_features(text) for text in texts]
-        return {"lines": [f[:most].ravel() for f, _ in found], "sizes": [sizes[:most].astype(float) for _, sizes in found]}
+        return {"lines": [f.ravel() for f, _ in found], "sizes": [sizes.astype(float) for _, sizes in found]}
 
     return score
 
@@ -144,13 +144,13 @@ def _features(most: int):
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", most_docs: int = TRAINING_DOCS) -> LineModel:
     """A model fitted to at most *most_docs* labelled documents, chosen by a hash of their key.
 
-    Only line features reach the driver.  Labels may be 0, 1 or null, which
+    All lines of the chosen documents count.  Only line features reach the driver.  Labels may be 0, 1 or null, which
     teaches nothing.  Without any label every document is taken for good.
     """
     chosen = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
     chosen = chosen.orderBy(F.xxhash64("_key"), "_key").limit(most_docs)
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
-    scored = score_texts(F.col("_text"), "lines array<float>, sizes array<double>", partial(_features, TRAINING_LINES))
+    scored = score_texts(F.col("_text"), "lines array<float>, sizes array<double>", _features)
     rows = texts.select("_key", "_label", scored.alias("f")).select("_key", "_label", "f.lines", "f.sizes").collect()
     rows.sort(key=lambda row: (row[0], row[1], len(row[2])))
     features = [np.array(row[2], np.float32).reshape(-1, FEATURES) for row in rows]

@@ -180,6 +180,15 @@ def test_quality_of_unseen_documents(spark):
     assert unlabelled.where("score < 0.7").count() == 0
 
 
+def test_quality_learns_from_all_lines(spark):
+    clean = [f"The river number {i} runs down to a small town where people trade." for i in range(210)]
+    junk = [f"$$$ BUY {i} NOW $$$ BUY NOW ### CLICK" for i in range(600)]
+    docs = rows(spark, ["\n".join(clean[k:] + clean[:k] + (junk if k % 2 else [])) for k in range(24)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("quality")).where("doc_id < 16")
+    scores = by_id(score_quality(docs, fit_quality(docs, labels)), "score")
+    assert all((scores[k][0] >= 0.7) == (k % 2 == 0) for k in range(16, 24))
+
+
 @pytest.mark.parametrize("scan", [find_personal_data, find_secrets, find_licenses])
 def test_empty_table_and_repeated_rows(spark, scan):
     docs = rows(spark, ["token=abcdefgh1 under the MIT license, a@b.cc"])
