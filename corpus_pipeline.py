@@ -38,8 +38,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their targets."""
-    times = mix_sources(docs).select("doc_id", "times").where("times > 0").distinct()
-    taken = docs.join(times, docs["doc_id"].eqNullSafe(times["doc_id"])).select(docs["*"], "times")
+    # An id may be missing or repeat in several sources, each of which has its own share.
+    times = mix_sources(docs).where("times > 0").groupBy("doc_id", "source").agg(F.max("times").alias("times"))
+    same = docs["doc_id"].eqNullSafe(times["doc_id"]) & docs["source"].eqNullSafe(times["source"])
+    taken = docs.join(times, same).select(docs["*"], "times")
     return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("_copy")).select(docs.columns)
 
 

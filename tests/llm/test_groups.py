@@ -7,6 +7,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedstar.llm.components import connected_components
 from feedstar.llm.mixing import mix_sources
 from feedstar.llm.neighbours import nearest_vectors
@@ -102,6 +103,16 @@ def test_mix_meets_capped_targets(spark):
     assert mix_sources(df.limit(0)).count() == 0
 
 
+def test_mixed_documents_without_or_with_shared_ids(spark):
+    # Every id, and none, occurs in all three sources.
+    docs = spark.createDataFrame([(None if i < 5 else i, s, f"{s} {i} two three") for i in range(60) for s in ("a", "b", "c")], "doc_id long, source string, text string")
+    wanted = Counter()
+    for row in mix_sources(docs).collect():
+        wanted[row["doc_id"], row["source"]] += row["times"]
+    assert len({wanted[None, s] for s in ("a", "b", "c")}) > 1
+    assert Counter((row["doc_id"], row["source"]) for row in corpus_pipeline.mix(spark, docs, "").collect()) == +wanted
+
+
 def test_slots_are_even_and_move_little():
     names = [f"s{i}" for i in range(20)]
     before = fill_slots(names, 10_007)
