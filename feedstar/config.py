@@ -76,6 +76,8 @@ INDUSTRY_CODE_WIDTH = WIDTHS[("dim_naics", "id")]
 INDUSTRY_NAME_WIDTH = WIDTHS[("dim_naics", "name")]
 ADJUSTMENT_NAME_WIDTH = WIDTHS[("dim_seasonal_adjustment", "name")]
 
+# A batch column with each row's turn, for files that share one load.
+TURN = "_turn"
 # Cursor value meaning "nothing extracted yet".
 NO_CURSOR = "0000-00"
 # Status written to the load log for a loaded file.

@@ -101,24 +101,26 @@ def malformed_rows(feed: DataFrame) -> DataFrame:
     )
 
 
-def wellformed_rows(feed: DataFrame) -> DataFrame:
-    """Complete, well-formed rows: the five text fields and the value as a
-    double (before de-duplication)."""
+def wellformed_rows(feed: DataFrame, *others: str) -> DataFrame:
+    """Complete, well-formed rows: the five text fields, the value as a
+    double and any other columns named (before de-duplication)."""
     return (
-        annotate(feed)
+        annotate(feed, *others)
         .where(F.col("complete") & (F.size("reasons") == 0))
-        .select(REF_DATE, GEO, DGUID, ADJUSTMENT, NAICS, F.col("value_num").alias(VALUE))
+        .select(REF_DATE, GEO, DGUID, ADJUSTMENT, NAICS, F.col("value_num").alias(VALUE), *others)
     )
 
 
-def clean_batch(feed: DataFrame) -> DataFrame:
+def clean_batch(feed: DataFrame, *others: str) -> DataFrame:
     """Distinct complete, well-formed rows; value as a double.
 
+    Rows that differ in another column named are kept apart.
+
     ``distinct`` is a hash aggregate with a map-side partial step, so copies
     within a partition collapse before the shuffle.  Spark normalises -0.0
     and 0.0 in grouping keys, so they are one value too.
     """
-    return wellformed_rows(feed).distinct()
+    return wellformed_rows(feed, *others).distinct()
 
 
 def with_keys(clean: DataFrame) -> DataFrame:

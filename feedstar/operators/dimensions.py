@@ -10,7 +10,9 @@ stored yet are added.  Two ways of choosing a new key's row are offered:
 * ``replay``: the result of loading the batch one month at a time in
   ascending order, computed in one pass.  A key enters at the first month
   whose rows give it exactly one name that fits; earlier months see it as
-  absent.  Adjustment labels are numbered by (first month, name).
+  absent.  Adjustment labels are numbered by (first month, name).  If the
+  batch says whose turn each row is, its turns are loaded one after the other
+  instead, and months in order within each.
 
 Every function returns small aggregates (one row per member), so the
 windows below run over members, not feed rows.
@@ -31,15 +33,30 @@ from feedstar.config import (
     INDUSTRY_NAME_WIDTH,
     REF_DATE,
     REGION_NAME_WIDTH,
+    TURN,
 )
-from feedstar.functions import period_to_date
+from feedstar.functions import month_index
 from feedstar.operators.joins import join_small
 from feedstar.operators.keys import max_key, number_rows
 
 EARLIEST = "earliest"
 REPLAY = "replay"
-# Availability month of keys present before the batch.
-ALWAYS = "0001-01-01"
+# The step before any load, at which stored keys are present.
+ALWAYS = -1
+# More than the months of any year that text can name.
+MONTHS_PER_TURN = 200_000
+
+
+def load_step(rows: DataFrame, month: str | F.Column = "date_sales") -> F.Column:
+    """When loads that follow one another reach each of *rows*, as a number that only orders."""
+    step = month_index(month).cast("bigint")
+    return F.col(TURN) * MONTHS_PER_TURN + step if TURN in rows.columns else step
+
+
+def step_month(step: str) -> F.Column:
+    """The month of a step, as ``YYYY-MM``."""
+    month = F.pmod(F.col(step), F.lit(MONTHS_PER_TURN))
+    return F.format_string("%04d-%02d", F.floor(month / 12), month % 12 + 1)
 
 
 @dataclass
@@ -48,8 +65,8 @@ class DimensionLoad:
 
     ``table``: stored rows plus accepted new rows (the dimension's schema).
     ``new_rows``: the accepted new rows only (what a load appends).
-    ``available``: ``(key, from_date)``: the first month each key may be used
-    by a fact (the distant past for stored keys, and for every key in
+    ``available``: ``(key, from_step)``: the first step (``load_step``) at which
+    a fact may use each key (``ALWAYS`` for stored keys, and for every key in
     ``earliest`` mode).
     ``rejected``: new keys that got no row, with ``reason``.
     """
@@ -61,24 +78,25 @@ class DimensionLoad:
 
 
 def always_available(df: DataFrame, key: str) -> DataFrame:
-    """The keys of a dimension, each usable in every month."""
-    return df.select(F.col(key).alias("key"), F.to_date(F.lit(ALWAYS)).alias("from_date"))
+    """The keys of a dimension, each usable at every step."""
+    return df.select(F.col(key).alias("key"), F.lit(ALWAYS).cast("bigint").alias("from_step"))
 
 
 # ---------------------------------------------------------------- adjustment
 
-def adjustment_labels(clean: DataFrame) -> DataFrame:
-    """Distinct adjustment labels of clean rows with their first month."""
-    return clean.groupBy(F.col(ADJUSTMENT).alias("name")).agg(F.min(REF_DATE).alias("first_month"))
+def adjustment_labels(clean: DataFrame, mode: str = EARLIEST) -> DataFrame:
+    """Distinct adjustment labels of clean rows with their first month or, in a replay, step."""
+    first = F.col(REF_DATE) if mode == EARLIEST else load_step(clean)
+    return clean.groupBy(F.col(ADJUSTMENT).alias("name")).agg(F.min(first).alias("first"))
 
 
 def build_adjustment_dimension(clean: DataFrame, stored: DataFrame, mode: str = EARLIEST) -> DataFrame:
     """New labels numbered after the largest stored id: in name order
-    (``earliest``), or by first month then name (``replay``)."""
-    labels = adjustment_labels(clean)
+    (``earliest``), or by first step then name (``replay``)."""
+    labels = adjustment_labels(clean, mode)
     new = labels.join(stored.select("name"), "name", "left_anti")
-    order = ["name"] if mode == EARLIEST else ["first_month", "name"]
-    return number_rows(new, order, max_key(stored)).select("id", "name", "first_month")
+    order = ["name"] if mode == EARLIEST else ["first", "name"]
+    return number_rows(new, order, max_key(stored)).select("id", "name", "first")
 
 
 def load_adjustment_dimension(clean: DataFrame, stored: DataFrame, mode: str = EARLIEST) -> DimensionLoad:
@@ -89,7 +107,7 @@ def load_adjustment_dimension(clean: DataFrame, stored: DataFrame, mode: str = E
         available = always_available(table, "name")
     else:
         available = always_available(stored, "name").unionByName(
-            new.select(F.col("name").alias("key"), period_to_date("first_month").alias("from_date"))
+            new.select(F.col("name").alias("key"), F.col("first").alias("from_step"))
         )
     rejected = new.limit(0).select(F.col("name").alias("key"), F.lit("").alias("reason"))
     return DimensionLoad(table, new.select("id", "name"), available, rejected)
@@ -148,7 +166,7 @@ def load_region_dimension(
         earliest = cands.withColumn("month", F.min("first_month").over(Window.partitionBy("id")))
         per_key = _single_member(earliest.where(F.col("first_month") == F.col("month")), "id", cols)
     else:
-        months = clean.select(F.col("id_province").alias("id"), F.col(GEO).alias("name"), F.col(REF_DATE).alias("month")).distinct()
+        months = clean.select(F.col("id_province").alias("id"), F.col(GEO).alias("name"), load_step(clean).alias("month")).distinct()
         lk = lookup.select("name", "latitude", "longitude")
         cands = join_small(months, lk, "name", "inner", lookup_rows).select(
             F.col("id").cast("int").alias("id"), "name", "latitude", "longitude", "month"
@@ -180,7 +198,7 @@ def _choose(per_key: DataFrame, key: str, cols: list[str], fits: F.Column, store
         available = always_available(table, key)
     else:
         available = always_available(stored, key).unionByName(
-            accepted.select(F.col(key).alias("key"), period_to_date("month").alias("from_date"))
+            accepted.select(F.col(key).alias("key"), F.col("month").alias("from_step"))
         )
     return DimensionLoad(table, new_rows, available, rejected)
 
@@ -210,7 +228,7 @@ def load_industry_dimension(clean: DataFrame, stored: DataFrame, mode: str = EAR
     else:
         pairs = (
             clean.where(F.col("id_naics").isNotNull())
-            .select(F.col("id_naics").alias("id"), F.col("name_naics").alias("name"), F.col(REF_DATE).alias("month"))
+            .select(F.col("id_naics").alias("id"), F.col("name_naics").alias("name"), load_step(clean).alias("month"))
             .distinct()
             .join(stored.select("id"), "id", "left_anti")
         )

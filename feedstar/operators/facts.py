@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedstar.config import ADJUSTMENT, DGUID, NAICS, REF_DATE
+from feedstar.config import ADJUSTMENT, DGUID, NAICS, REF_DATE, TURN
 from feedstar.functions import extract_code, key_suffix, period_to_date
 from feedstar.operators.clean import annotate
+from feedstar.operators.dimensions import load_step
 from feedstar.operators.joins import join_small
 from feedstar.operators.star import FACT_COLUMNS
 
@@ -30,13 +31,15 @@ def accept_facts(
     region_rows: int | None = None,
     industry_rows: int | None = None,
 ) -> DataFrame:
-    """Keeps facts whose region id and industry code are available in their
-    month (left semi joins against one row per key; no fact is duplicated)."""
-    reg = region_available.groupBy(F.col("key").alias("id_province")).agg(F.min("from_date").alias("r_from"))
-    ind = industry_available.groupBy(F.col("key").alias("id_naics")).agg(F.min("from_date").alias("i_from"))
-    out = join_small(resolved, reg, "id_province", "inner", region_rows).where(F.col("r_from") <= F.col("date_sales"))
-    out = join_small(out, ind, "id_naics", "inner", industry_rows).where(F.col("i_from") <= F.col("date_sales"))
-    return out.select(*FACT_COLUMNS)
+    """Keeps facts whose region id and industry code are available when
+    they are loaded (joins against one row per key; no fact is duplicated)."""
+    step = load_step(resolved)
+    reg = region_available.groupBy(F.col("key").alias("id_province")).agg(F.min("from_step").alias("r_from"))
+    ind = industry_available.groupBy(F.col("key").alias("id_naics")).agg(F.min("from_step").alias("i_from"))
+    out = join_small(resolved, reg, "id_province", "inner", region_rows).where(F.col("r_from") <= step)
+    out = join_small(out, ind, "id_naics", "inner", industry_rows).where(F.col("i_from") <= step)
+    facts = out.select(*FACT_COLUMNS)
+    return facts.distinct() if TURN in resolved.columns else facts
 
 
 def reconcile_facts(expected: DataFrame, stored: DataFrame) -> DataFrame:

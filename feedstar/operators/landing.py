@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedstar.config import PROCESSED
+from feedstar.config import PROCESSED, TURN
 from feedstar.operators.keys import max_key, number_rows
 
 
@@ -85,11 +85,13 @@ def landing_backlog(pending: DataFrame) -> DataFrame:
 
 def new_log_rows(loaded: DataFrame, log: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Log rows for loaded (period, file_name) pairs not yet logged, with ids
-    after the largest stored id in (period, file_name) order."""
-    pairs = loaded.select("period", "file_name").distinct()
+    after the largest stored id in (period, file_name) order, or in the order
+    of the turns that *loaded* gives them."""
+    turn = F.min(TURN) if TURN in loaded.columns else F.lit(0)
+    pairs = loaded.groupBy("period", "file_name").agg(turn.alias("turn"))
     logged = log.select(F.col("date_sales").alias("period"), "file_name")
     new = pairs.join(logged, ["period", "file_name"], "left_anti")
-    numbered = number_rows(new, ["period", "file_name"], max_key(log), id_type="bigint")
+    numbered = number_rows(new, ["turn", "period", "file_name"], max_key(log), id_type="bigint")
     return numbered.select(
         "id",
         F.col("period").alias("date_sales"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedstar.config import DGUID, LOAD_COLUMNS, NAICS, REF_DATE
+from feedstar.config import DGUID, LOAD_COLUMNS, NAICS, REF_DATE, TURN
 from feedstar.functions import extract_code, key_suffix, period_or_null, period_to_date
 from feedstar.operators.clean import annotate
+from feedstar.operators.dimensions import load_step
 from feedstar.operators.joins import join_small
 
 MALFORMED = "malformed"
@@ -16,12 +17,11 @@ ORPHAN_INDUSTRY = "orphan_industry"
 
 
 def _present(rows: DataFrame, available: DataFrame, key_expr: F.Column, flag: str, rows_known: int | None) -> DataFrame:
-    """Adds boolean ``flag``: the row's key is available at the row's month."""
-    avail = available.groupBy("key").agg(F.min("from_date").alias(f"{flag}_from"))
+    """Adds boolean ``flag``: the row's key is available when the row is loaded."""
+    avail = available.groupBy("key").agg(F.min("from_step").alias(f"{flag}_from"))
     joined = join_small(rows.withColumn(f"{flag}_key", key_expr), avail, F.col(f"{flag}_key") == F.col("key"), "left", rows_known)
-    month = period_to_date(REF_DATE)
     return joined.withColumn(
-        flag, F.coalesce(F.col(f"{flag}_from") <= month, F.lit(False))
+        flag, F.coalesce(F.col(f"{flag}_from") <= load_step(rows, period_to_date(REF_DATE)), F.lit(False))
     ).drop("key", f"{flag}_key", f"{flag}_from")
 
 
@@ -38,8 +38,12 @@ def quarantine_rejects(
     month) or ``orphan_industry`` (its code is not in the industry
     dimension).  Rows with a missing field, or without a code, are dropped,
     not rejected.  ``period`` is the row's month, null when malformed.
+
+    If the batch has turns, a row that several turns reject is kept as often
+    as the turn with most copies holds it, as loading them one by one would.
     """
-    a = annotate(batch).where(F.col("complete"))
+    turns = [TURN] if TURN in batch.columns else []
+    a = annotate(batch, *turns).where(F.col("complete"))
     a = _present(a, region_available, key_suffix(DGUID), "has_region", region_rows)
     a = _present(a, industry_available, extract_code(NAICS), "has_industry", industry_rows)
     coded = extract_code(NAICS).isNotNull()
@@ -48,11 +52,13 @@ def quarantine_rejects(
         .when(coded & ~F.col("has_region"), F.lit(ORPHAN_REGION))
         .when(coded & ~F.col("has_industry"), F.lit(ORPHAN_INDUSTRY))
     )
-    return (
-        a.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(*LOAD_COLUMNS, "reason", period_or_null(REF_DATE).alias("period"))
-    )
+    rejected = a.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    rejected = rejected.select(*LOAD_COLUMNS, "reason", period_or_null(REF_DATE).alias("period"), *turns)
+    if not turns:
+        return rejected
+    columns = [c for c in rejected.columns if c != TURN]
+    most = rejected.groupBy(*columns, TURN).count().groupBy(*columns).agg(F.max("count").alias("copies"))
+    return most.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(columns)
 
 
 def rejects_by_reason(rejects: DataFrame) -> DataFrame:

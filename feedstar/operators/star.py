@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedstar.config import ADJUSTMENT, VALUE
+from feedstar.config import ADJUSTMENT, TURN, VALUE
 from feedstar.operators.clean import clean_batch, with_keys
 from feedstar.operators.joins import join_small
 
@@ -13,12 +13,17 @@ STAGED_FACT_COLUMNS = ("date_sales", "id_province", ADJUSTMENT, "id_naics", VALU
 FACT_COLUMNS = ("date_sales", "id_province", "id_seasonal", "id_naics", VALUE)
 
 
+def _turns(rows: DataFrame) -> list[str]:
+    return [c for c in rows.columns if c == TURN]
+
+
 def staged_facts(clean_keyed: DataFrame) -> DataFrame:
     """One staged fact per distinct key and value, from clean rows that carry
-    an industry code.  Two values at equal keys are two facts."""
+    an industry code.  Two values at equal keys are two facts, and so are equal
+    ones of two turns."""
     return (
         clean_keyed.where(F.col("id_naics").isNotNull())
-        .select(*STAGED_FACT_COLUMNS)
+        .select(*STAGED_FACT_COLUMNS, *_turns(clean_keyed))
         .distinct()
     )
 
@@ -44,4 +49,5 @@ def resolve_adjustment(staged: DataFrame, adjustment_dim: DataFrame, dim_rows: i
         F.col("id_seasonal").cast("int").alias("id_seasonal"),
         "id_naics",
         VALUE,
+        *_turns(staged),
     )

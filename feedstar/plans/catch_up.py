@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.config import REF_DATE
-from feedstar.operators.dimensions import REPLAY
+from feedstar.operators.dimensions import REPLAY, step_month
 from feedstar.operators.landing import is_candidate, path_period
 from feedstar.operators.loadplan import default_log_pairs
 from feedstar.plans.extract import extract_backfill, read_landing_months
@@ -56,7 +56,7 @@ def catch_up(
         .groupBy(F.date_format("date_sales", "yyyy-MM").alias("month")).agg(F.count("*").alias("n")).withColumn("what", F.lit("facts")),
         warehouse.rejects().where(F.col("period").isin(*months)).groupBy(F.col("period").alias("month")).agg(F.count("*").alias("n"))
         .withColumn("what", F.lit("rejected_rows")),
-        result.entered.groupBy(F.date_format("from_date", "yyyy-MM").alias("month"), "dimension").agg(F.count("*").alias("n"))
+        result.entered.groupBy(step_month("from_step").alias("month"), "dimension").agg(F.count("*").alias("n"))
         .select("month", "n", F.concat(F.lit("new_"), "dimension").alias("what")),
     ]
     every = counts[0]

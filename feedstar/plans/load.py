@@ -35,6 +35,7 @@ from feedstar.config import (
     INDUSTRY_NAME_WIDTH,
     REF_DATE,
     REGION_NAME_WIDTH,
+    TURN,
 )
 from feedstar.operators.checks import IntegrityError, check_lengths, check_primary_key
 from feedstar.operators.clean import clean_batch, malformed_rows, with_keys
@@ -58,7 +59,7 @@ class LoadResult:
     new_adjustments: int
     rejected_keys: DataFrame
     log_rows: int
-    #: ``dimension, from_date``: the month each new member entered at; in a replay only.
+    #: ``dimension, from_step``: the step each new member entered at; in a replay only.
     entered: DataFrame
 
 
@@ -127,6 +128,8 @@ def star_load(
     """Loads ``batch`` (feed rows) into ``warehouse``.
 
     ``mode``: ``earliest`` or ``replay`` (see ``operators.dimensions``).
+    A batch and ``log_pairs`` with a ``_turn`` column share one load that gives,
+    in ``replay`` and ``merge`` mode, what loading the turns one by one gives.
     ``log_pairs``: (period, file_name) entries to log; one ``YYYY-MM.csv``
     per month by default.
     ``fact_mode``: ``replace`` swaps in the batch's months (replays never
@@ -146,7 +149,7 @@ def star_load(
     # Clean rows depend only on the (immutable) batch, so a cached copy is
     # safe to recompute; everything read from the warehouse is checkpointed
     # before any write, so no lazy plan can read rows this load appends.
-    clean = with_keys(clean_batch(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = with_keys(clean_batch(batch, *(c for c in batch.columns if c == TURN))).persist(StorageLevel.MEMORY_AND_DISK)
     lookup_small = lookup.select("name", "latitude", "longitude")
     lookup_rows = lookup_small.count()
     state = WarehouseState(
@@ -225,7 +228,7 @@ def star_load(
         plan.industry.rejected.select(F.lit("industry").alias("dimension"), F.col("key").cast("string"), "reason")
     )
     entered = [
-        dim.available.where(F.col("from_date") > F.to_date(F.lit(ALWAYS))).select(F.lit(name).alias("dimension"), "from_date")
+        dim.available.where(F.col("from_step") > ALWAYS).select(F.lit(name).alias("dimension"), "from_step")
         for name, dim in (("region", plan.region), ("industry", plan.industry), ("adjustment", plan.adjustment))
     ]
     return LoadResult(

@@ -1,6 +1,8 @@
 """Extraction into a landing folder and consuming it as a queue."""
 
 import datetime as dt
+import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +134,31 @@ def test_repair_keeps_facts_once_and_is_done_after_one_run(spark, scratch):
     assert aside() == [3.0]
     repair_warehouse(w, feed(spark, ROWS), lookup(spark))
     assert sorted(r["value"] for r in w.facts().collect()) == kept and aside() == [3.0]
+
+
+def test_files_that_share_a_load_equal_single_loads(spark, scratch):
+    # Files in queue order, with months out of order: a later file of an earlier
+    # month names a key otherwise, two files repeat a fact and rejected rows, and
+    # one file gives a key two names that another settles.
+    glass = ("South", "X24", "Unadjusted")
+    files = [
+        [("2020-03", *glass, "Glass [500]", "1"), ("2020-03", "West", "X61", "Trend", "Food [311]", "2"), ("2020-03", "Nowhere", "X99", "Unadjusted", "Food [311]", "3")],
+        [("2020-01", *glass, "Glassware [500]", "4"), ("2020-01", "East", "X61", "Raw", "Food [311]", "5"), ("2020-01", *glass, "Tools [400]", "5"), ("2020-01", *glass, "Tool kits [400]", "6")],
+        [("2020-03", *glass, "Glass [500]", "1"), ("2020-03", "Nowhere", "X99", "Unadjusted", "Food [311]", "3"), ("2020-03", "Nowhere", "X99", "Unadjusted", "Food [311]", "3")],
+        [("2020-02", *glass, "Tools [400]", "7"), ("2020-02", "North", "X35", "Also", "Food [311]", "bad")],
+        [("2020-01", *glass, "Tool kits [400]", "6"), ("2020-01", "Nowhere", "X99", "Unadjusted", "Food [311]", "3")],
+    ]
+    found = []
+    for share in (1, 5):
+        landing, w = f"{scratch}/landing-{share}", seeded(spark, f"{scratch}/w-{share}")
+        for at, rows in enumerate(files):
+            folder = f"{landing}/period={rows[0][0]}"
+            feed(spark, rows).coalesce(1).write.mode("append").options(**WRITE_OPTIONS).csv(folder)
+            new = next(p for p in Path(folder).glob("part-*.csv") if not p.name.startswith("part-file"))
+            os.utime(new.rename(f"{folder}/part-file{at}.csv"), (1_700_000_000 + at,) * 2)
+            for left in Path(folder).glob(".part-0*.crc"):
+                left.rename(f"{scratch}/{share}-{at}-{left.name}")
+        assert consume_landing_queue(w, landing, f"{scratch}/archive-{share}", lookup(spark), T, files_per_load=share).count() == len(files)
+        found.append(tables(w))
+    assert found[0] == found[1]
+    assert ("500", "Glass") in found[0][wh.INDUSTRY] and ("400", "Tools") in found[0][wh.INDUSTRY]
