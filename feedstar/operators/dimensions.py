@@ -20,7 +20,8 @@ windows below run over members, not feed rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from feedstar.config import (
     TURN,
 )
 from feedstar.functions import month_index
-from feedstar.operators.joins import join_small
+from feedstar.operators.joins import checkpoint_observed, join_small
 from feedstar.operators.keys import max_key, number_rows
 
 EARLIEST = "earliest"
@@ -63,18 +64,39 @@ def step_month(step: str) -> F.Column:
 class DimensionLoad:
     """A dimension after a load.
 
-    ``table``: stored rows plus accepted new rows (the dimension's schema).
-    ``new_rows``: the accepted new rows only (what a load appends).
-    ``available``: ``(key, from_step)``: the first step (``load_step``) at which
-    a fact may use each key (``ALWAYS`` for stored keys, and for every key in
-    ``earliest`` mode).
+    ``stored``: the rows it had.
+    ``accepted``: the new rows, each with its ``from_step``.
     ``rejected``: new keys that got no row, with ``reason``.
+    ``key``: the column that facts find their row by.
+    ``rows``, ``new``: how many rows the table has, and how many are new; known once settled.
     """
 
-    table: DataFrame
-    new_rows: DataFrame
-    available: DataFrame
+    stored: DataFrame
+    accepted: DataFrame
     rejected: DataFrame
+    key: str = "id"
+    rows: int | None = None
+    new: int | None = None
+
+    def settled(self) -> DimensionLoad:
+        """The same load with its rows checkpointed and counted, so that no later write changes them."""
+        (stored, old), (accepted, new) = checkpoint_observed(self.stored), checkpoint_observed(self.accepted)
+        return replace(self, stored=stored, accepted=accepted, rows=old["n"] + new["n"], new=new["n"])
+
+    @property
+    def new_rows(self) -> DataFrame:
+        """What a load appends."""
+        return self.accepted.select(self.stored.columns)
+
+    @property
+    def table(self) -> DataFrame:
+        """Stored and new rows."""
+        return self.stored.unionByName(self.new_rows)
+
+    @property
+    def available(self) -> DataFrame:
+        """``key, from_step``: the first step (``load_step``) at which a fact may use each key, ``ALWAYS`` for stored ones."""
+        return always_available(self.stored, self.key).unionByName(self.accepted.select(F.col(self.key).alias("key"), "from_step"))
 
 
 def always_available(df: DataFrame, key: str) -> DataFrame:
@@ -82,6 +104,11 @@ def always_available(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.col(key).alias("key"), F.lit(ALWAYS).cast("bigint").alias("from_step"))
 
 
+def _from_step(first: F.Column, mode: str) -> F.Column:
+    """In one load of everything, a new key serves all months."""
+    return (F.lit(ALWAYS).cast("bigint") if mode == EARLIEST else first).alias("from_step")
+
+
 # ---------------------------------------------------------------- adjustment
 
 def adjustment_labels(clean: DataFrame, mode: str = EARLIEST) -> DataFrame:
@@ -96,21 +123,14 @@ def build_adjustment_dimension(clean: DataFrame, stored: DataFrame, mode: str =
     labels = adjustment_labels(clean, mode)
     new = labels.join(stored.select("name"), "name", "left_anti")
     order = ["name"] if mode == EARLIEST else ["first", "name"]
-    return number_rows(new, order, max_key(stored)).select("id", "name", "first")
+    return number_rows(new, order, partial(max_key, stored)).select("id", "name", "first")
 
 
 def load_adjustment_dimension(clean: DataFrame, stored: DataFrame, mode: str = EARLIEST) -> DimensionLoad:
     stored = stored.select(F.col("id").cast("int").alias("id"), "name")
     new = build_adjustment_dimension(clean, stored, mode)
-    table = stored.unionByName(new.select("id", "name"))
-    if mode == EARLIEST:
-        available = always_available(table, "name")
-    else:
-        available = always_available(stored, "name").unionByName(
-            new.select(F.col("name").alias("key"), F.col("first").alias("from_step"))
-        )
     rejected = new.limit(0).select(F.col("name").alias("key"), F.lit("").alias("reason"))
-    return DimensionLoad(table, new.select("id", "name"), available, rejected)
+    return DimensionLoad(stored, new.select("id", "name", _from_step(F.col("first"), mode)), rejected, "name")
 
 
 # -------------------------------------------------------------------- region
@@ -192,15 +212,7 @@ def _choose(per_key: DataFrame, key: str, cols: list[str], fits: F.Column, store
         rejected = never.groupBy(key).agg(F.max(F.col("names")).alias("names")).select(
             F.col(key).alias("key"), reason.alias("reason")
         )
-    new_rows = accepted.select(key, *cols)
-    table = stored.unionByName(new_rows)
-    if mode == EARLIEST:
-        available = always_available(table, key)
-    else:
-        available = always_available(stored, key).unionByName(
-            accepted.select(F.col(key).alias("key"), F.col("month").alias("from_step"))
-        )
-    return DimensionLoad(table, new_rows, available, rejected)
+    return DimensionLoad(stored, accepted.select(key, *cols, _from_step(F.col("month"), mode)), rejected)
 
 
 # ------------------------------------------------------------------ industry

@@ -32,12 +32,11 @@ def accept_facts(
     industry_rows: int | None = None,
 ) -> DataFrame:
     """Keeps facts whose region id and industry code are available when
-    they are loaded (joins against one row per key; no fact is duplicated)."""
+    they are loaded (semi joins, so no fact is duplicated)."""
     step = load_step(resolved)
-    reg = region_available.groupBy(F.col("key").alias("id_province")).agg(F.min("from_step").alias("r_from"))
-    ind = industry_available.groupBy(F.col("key").alias("id_naics")).agg(F.min("from_step").alias("i_from"))
-    out = join_small(resolved, reg, "id_province", "inner", region_rows).where(F.col("r_from") <= step)
-    out = join_small(out, ind, "id_naics", "inner", industry_rows).where(F.col("i_from") <= step)
+    usable = lambda key: (F.col(key) == F.col("key")) & (F.col("from_step") <= step)
+    out = join_small(resolved, region_available, usable("id_province"), "left_semi", region_rows)
+    out = join_small(out, industry_available, usable("id_naics"), "left_semi", industry_rows)
     facts = out.select(*FACT_COLUMNS)
     return facts.distinct() if TURN in resolved.columns else facts
 

@@ -1,8 +1,11 @@
-"""Joins against small tables with a checked broadcast."""
+"""Joins against small tables with a checked broadcast, and row counts that cost no pass of their own."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedstar.config import MAX_BROADCAST_ROWS
@@ -25,3 +28,26 @@ def join_small(
     if small_rows is not None and small_rows <= MAX_BROADCAST_ROWS:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+class Passing:
+    """Aggregates of *df*, taken while another query reads ``rows``."""
+
+    def __init__(self, df: DataFrame, **aggregates: Column) -> None:
+        self.source, self.aggregates = df, [value.alias(name) for name, value in aggregates.items()]
+        self.seen = Observation(f"passing_{uuid.uuid4().hex}")
+        self.rows = df.observe(self.seen, *self.aggregates)
+
+    def get(self) -> dict:
+        """The aggregates, once a query has read all rows."""
+        try:
+            return self.seen.get
+        except Py4JJavaError:
+            # The optimizer knew that there are no rows, and left this out with them.
+            return self.source.agg(*self.aggregates).first().asDict()
+
+
+def checkpoint_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """*df* checkpointed, and its row count ``n`` and the *aggregates* as the rows passed by."""
+    passing = Passing(df, n=F.count(F.lit(1)), **aggregates)
+    return passing.rows.checkpoint(), passing.get()

@@ -9,6 +9,7 @@ name, so a file is identified by (period, base name).
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ def new_log_rows(loaded: DataFrame, log: DataFrame, load_time: dt.datetime) -> D
     pairs = loaded.groupBy("period", "file_name").agg(turn.alias("turn"))
     logged = log.select(F.col("date_sales").alias("period"), "file_name")
     new = pairs.join(logged, ["period", "file_name"], "left_anti")
-    numbered = number_rows(new, ["turn", "period", "file_name"], max_key(log), id_type="bigint")
+    numbered = number_rows(new, ["turn", "period", "file_name"], partial(max_key, log), id_type="bigint")
     return numbered.select(
         "id",
         F.col("period").alias("date_sales"),

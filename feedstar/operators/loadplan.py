@@ -22,7 +22,6 @@ from feedstar.operators.dimensions import (
     EARLIEST,
     REPLAY,
     DimensionLoad,
-    always_available,
     load_adjustment_dimension,
     load_industry_dimension,
     load_region_dimension,
@@ -77,7 +76,7 @@ def plan_load(
     log_pairs: DataFrame | None = None,
     clean: DataFrame | None = None,
     lookup_rows: int | None = None,
-    with_log: bool = True,
+    months: DataFrame | None = None,
 ) -> LoadPlan:
     """Plans loading ``batch`` over ``state``.
 
@@ -85,11 +84,12 @@ def plan_load(
     result of loading the batch's months one at a time, in order).
     ``log_pairs`` are the (period, file_name) entries to log; by default one
     ``YYYY-MM.csv`` entry per month of the clean rows.  ``clean`` may pass in
-    already materialised clean rows of ``batch`` (with keys).
+    already materialised clean rows of ``batch`` (with keys), and ``months``
+    their months.
     """
     if clean is None:
         clean = with_keys(clean_batch(batch))
-    months = batch_months(clean)
+    months = batch_months(clean) if months is None else months
     if mode == REPLAY and log_pairs is None:
         # A month-by-month replay only ever loads months that have clean rows.
         batch = batch.join(F.broadcast(months.select(F.col("period").alias(REF_DATE))), REF_DATE, "left_semi")
@@ -99,11 +99,7 @@ def plan_load(
     resolved = resolve_adjustment(staged_facts(clean), adjustment.table)
     facts = accept_facts(resolved, region.available, industry.available)
     rejects = quarantine_rejects(batch, region.available, industry.available)
-    if with_log:
-        pairs = log_pairs if log_pairs is not None else default_log_pairs(months)
-        log_rows = new_log_rows(pairs, state.log, load_time)
-    else:
-        log_rows = state.log.limit(0)
+    log_rows = new_log_rows(log_pairs if log_pairs is not None else default_log_pairs(months), state.log, load_time)
     return LoadPlan(clean, adjustment, region, industry, resolved, facts, rejects, months, log_rows)
 
 
@@ -136,11 +132,8 @@ def feed_star(feed: DataFrame, lookup: DataFrame, state: WarehouseState) -> Feed
     adjustment = load_adjustment_dimension(series, state.adjustment)
     region = load_region_dimension(series, lookup, state.region)
     industry = load_industry_dimension(series, state.industry)
-    sizes = []
-    for load, key in ((adjustment, "name"), (region, "id"), (industry, "id")):
-        load.table = load.table.checkpoint()
-        load.available = always_available(load.table, key)
-        sizes.append(load.table.count())
+    adjustment, region, industry = (load.settled() for load in (adjustment, region, industry))
+    sizes = [load.rows for load in (adjustment, region, industry)]
     resolved = resolve_adjustment(staged_facts(with_keys(wellformed_rows(feed))), adjustment.table, sizes[0])
     facts = accept_facts(resolved, region.available, industry.available, *sizes[1:])
     rejects = quarantine_rejects(feed, region.available, industry.available, *sizes[1:])

@@ -24,7 +24,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +32,7 @@ from feedstar.config import (
     COORDINATE_WIDTH,
     INDUSTRY_CODE_WIDTH,
     INDUSTRY_NAME_WIDTH,
+    LOAD_COLUMNS,
     REF_DATE,
     REGION_NAME_WIDTH,
     TURN,
@@ -42,6 +42,7 @@ from feedstar.operators.clean import clean_batch, malformed_rows, with_keys
 from feedstar.operators.dimensions import ALWAYS, EARLIEST, REPLAY, DimensionLoad
 from feedstar.functions import period_or_null
 from feedstar.operators.facts import accept_facts
+from feedstar.operators.joins import Passing, checkpoint_observed
 from feedstar.operators.loadplan import LoadPlan, WarehouseState, plan_load
 from feedstar.operators.rejects import quarantine_rejects
 from feedstar.operators.star import resolve_adjustment, staged_facts
@@ -57,7 +58,6 @@ class LoadResult:
     new_regions: int
     new_industries: int
     new_adjustments: int
-    rejected_keys: DataFrame
     log_rows: int
     #: ``dimension, from_step``: the step each new member entered at; in a replay only.
     entered: DataFrame
@@ -75,42 +75,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
-def _materialise(df: DataFrame, count: bool = True) -> tuple[DataFrame, int | None]:
-    """Reliable checkpoint (cuts lineage) and, if asked, its row count."""
-    done = df.checkpoint(eager=True)
-    return done, (done.count() if count else None)
-
-
 def _report(found: DataFrame, tell: Callable[[Row], str], examples: int = 5) -> list[str]:
     """Some of the rows in words, and how many there are when that isn't all."""
-    rows = found.limit(examples + 1).collect()
+    # Sorted, since a plain limit looks at the partitions in several jobs.
+    rows = found.orderBy(*found.columns).limit(examples + 1).collect()
     more = [f"{found.count()} such rows in all"] if len(rows) > examples else []
     return [tell(r) for r in rows[:examples]] + more
 
 
 def validate(plan: LoadPlan) -> None:
-    """Fails the load before any write when a key or width check fails.
-
-    The three dimensions' key checks run as one job, and the width checks of
-    the new rows as another."""
-    keyed = None
-    for label, table in (
-        ("dim_province", plan.region.table),
-        ("dim_naics", plan.industry.table),
-        ("dim_seasonal_adjustment", plan.adjustment.table),
-    ):
-        part = table.select(F.lit(label).alias("dimension"), F.col("id").cast("string").alias("id"))
-        keyed = part if keyed is None else keyed.unionByName(part)
-    problems = _report(check_primary_key(keyed, ["dimension", "id"]), lambda r: f"{r['dimension']}: id {r['id']!r} null or repeated")
-    widths = None
-    for rows, w in (
+    """Fails the load before any write when a key or width check fails; one query checks all dimensions."""
+    dimensions = ((wh.REGION, plan.region), (wh.INDUSTRY, plan.industry), (wh.ADJUSTMENT, plan.adjustment))
+    ids = [dim.table.select(F.lit(table).alias("dimension"), F.col("id").cast("string").alias("id")) for table, dim in dimensions]
+    repeated = check_primary_key(reduce(DataFrame.unionByName, ids), ["dimension", "id"])
+    found = repeated.select(F.concat("dimension", F.lit(": id "), F.coalesce("id", F.lit("null")), F.lit(" null or repeated")).alias("problem"))
+    for rows, widths in (
         (plan.region.new_rows, {"name": REGION_NAME_WIDTH, "latitude": COORDINATE_WIDTH, "longitude": COORDINATE_WIDTH}),
         (plan.industry.new_rows, {"id": INDUSTRY_CODE_WIDTH, "name": INDUSTRY_NAME_WIDTH}),
         (plan.adjustment.new_rows, {"name": ADJUSTMENT_NAME_WIDTH}),
     ):
-        part = check_lengths(rows, w)
-        widths = part if widths is None else widths.unionByName(part)
-    problems += _report(widths, lambda r: f"{r['column_name']} {r['value']!r} is {r['length']} > {r['max_length']}")
+        found = found.unionByName(check_lengths(rows, widths).select(F.format_string("%s '%s' is %d > %d", "column_name", "value", "length", "max_length").alias("problem")))
+    problems = _report(found, lambda r: r["problem"])
     if problems:
         raise IntegrityError("; ".join(problems))
 
@@ -140,106 +125,70 @@ def star_load(
     """
     spark = warehouse.spark
     ensure_checkpoint_dir(spark)
-
-    # The batch's periods (one value per month; malformed periods form one
-    # null period).  Only the ref_date column is read.
-    period_rows = batch.select(period_or_null(REF_DATE).alias("period")).distinct().collect()
-    batch_periods = [r["period"] for r in period_rows]
-
-    # Clean rows depend only on the (immutable) batch, so a cached copy is
-    # safe to recompute; everything read from the warehouse is checkpointed
-    # before any write, so no lazy plan can read rows this load appends.
-    clean = with_keys(clean_batch(batch, *(c for c in batch.columns if c == TURN))).persist(StorageLevel.MEMORY_AND_DISK)
-    lookup_small = lookup.select("name", "latitude", "longitude")
-    lookup_rows = lookup_small.count()
-    state = WarehouseState(
-        region=_materialise(warehouse.region(), count=False)[0],
-        industry=_materialise(warehouse.industry(), count=False)[0],
-        adjustment=_materialise(warehouse.adjustment(), count=False)[0],
-        log=_materialise(warehouse.log(), count=False)[0],
-    )
-    plan = plan_load(batch, lookup_small, state, load_time, mode, log_pairs, clean=clean, lookup_rows=lookup_rows)
-
-    stored = {"adjustment": state.adjustment, "region": state.region, "industry": state.industry}
-    sizes = {}
-    for key, dim in (("adjustment", plan.adjustment), ("region", plan.region), ("industry", plan.industry)):
-        dim.new_rows, n_new = _materialise(dim.new_rows)
-        dim.available, sizes[key] = _materialise(dim.available)
-        dim.table = conform_dimension(stored[key], dim.new_rows)
-        sizes[key + "_new"] = n_new
-    n_log = plan.log_rows.count()
-
-    # Facts and rejects read only the batch and the materialised dimensions;
-    # with the dimension sizes known the joins broadcast them.
-    n_adj, n_reg, n_ind = sizes["adjustment"], sizes["region"], sizes["industry"]
-    plan.resolved = resolve_adjustment(staged_facts(clean), plan.adjustment.table, n_adj)
-    plan.facts = accept_facts(plan.resolved, plan.region.available, plan.industry.available, n_reg, n_ind)
-    load_batch = batch
-    if mode == REPLAY and log_pairs is None:
-        load_batch = batch.join(
-            F.broadcast(plan.months.select(F.col("period").alias(REF_DATE))), REF_DATE, "left_semi"
-        )
-    plan.rejects = quarantine_rejects(load_batch, plan.region.available, plan.industry.available, n_reg, n_ind)
-
+    turns = [c for c in batch.columns if c == TURN]
+    batch = batch.select(*LOAD_COLUMNS, *turns)
+
+    # One pass cleans the batch and notes its periods (one value per month;
+    # malformed ones form one null period).  Nothing lazy reads the warehouse
+    # after a write: what comes from it is checkpointed before.
+    period = period_or_null(REF_DATE)
+    passing = Passing(batch, valid=F.collect_set(period), others=F.max(period.isNull()))
+    clean, held = checkpoint_observed(with_keys(clean_batch(passing.rows, *turns)), months=F.collect_set(REF_DATE))
+    seen = passing.get()
+    periods = [*seen["valid"], *([None] if seen["others"] else [])]
+    months = sorted(held["months"])
+    lookup, found = checkpoint_observed(lookup.select("name", "latitude", "longitude"))
+    state = WarehouseState(warehouse.region(), warehouse.industry(), warehouse.adjustment(), warehouse.log())
+    month_rows = spark.createDataFrame([(m, dt.date(int(m[:4]), int(m[5:]), 1)) for m in months], "period STRING, date_sales DATE")
+    plan = plan_load(batch, lookup, state, load_time, mode, log_pairs, clean=clean, lookup_rows=found["n"], months=month_rows)
+    plan.region, plan.industry, plan.adjustment = (d.settled() for d in (plan.region, plan.industry, plan.adjustment))
     validate(plan)
 
+    # Facts and rejects read only the batch and the settled dimensions, whose
+    # known sizes let the joins broadcast them.
+    region, industry = (plan.region.available, plan.industry.available), (plan.region.rows, plan.industry.rows)
+    facts = accept_facts(resolve_adjustment(staged_facts(clean), plan.adjustment.table, plan.adjustment.rows), *region, *industry)
+    by_month = mode == REPLAY and log_pairs is None
+    load_batch = batch.join(F.broadcast(month_rows.select(F.col("period").alias(REF_DATE))), REF_DATE, "left_semi") if by_month else batch
+    rejects = quarantine_rejects(load_batch, *region, *industry)
+
     def done(step: str) -> None:
         if on_step is not None:
             on_step(step)
 
     # 1. dimensions: only absent keys are appended
-    for table, key, dim in (
-        (wh.REGION, "region", plan.region),
-        (wh.INDUSTRY, "industry", plan.industry),
-        (wh.ADJUSTMENT, "adjustment", plan.adjustment),
-    ):
-        if sizes[key + "_new"]:
+    for table, dim in ((wh.REGION, plan.region), (wh.INDUSTRY, plan.industry), (wh.ADJUSTMENT, plan.adjustment)):
+        if dim.new:
             warehouse.append(table, dim.new_rows)
     done("dimensions")
 
     # 2. facts: whole months replaced (or appended)
-    month_rows = plan.months.collect()
-    months = [r["date_sales"] for r in month_rows]
+    dates = [dt.date(int(m[:4]), int(m[5:]), 1) for m in months]
     if fact_mode == "replace":
-        warehouse.replace_partitions(wh.FACTS, plan.facts, months)
+        warehouse.replace_partitions(wh.FACTS, facts, dates)
     elif fact_mode == "append":
-        warehouse.append(wh.FACTS, plan.facts)
+        warehouse.append(wh.FACTS, facts)
     elif fact_mode == "merge":
-        warehouse.add_facts(plan.facts, months)
+        warehouse.add_facts(facts, dates)
     else:
         raise ValueError(f"unknown fact mode {fact_mode!r}")
     done("facts")
 
     # 3. rejects: every period the batch holds is replaced
-    if mode == REPLAY and log_pairs is None:
-        periods = [r["period"] for r in month_rows]
-    else:
-        periods = batch_periods
-    warehouse.replace_rejects(plan.rejects, periods, keep=fact_mode == "merge")
+    warehouse.replace_rejects(rejects, months if by_month else periods, keep=fact_mode == "merge")
     done("rejects")
 
     # 4. log rows, once the facts have committed
-    if n_log:
-        warehouse.append(wh.LOG, plan.log_rows)
+    log_rows, logged = checkpoint_observed(plan.log_rows)
+    if logged["n"]:
+        warehouse.append(wh.LOG, log_rows)
     done("log")
-    clean.unpersist()
 
-    rejected = plan.region.rejected.select(F.lit("region").alias("dimension"), "key", "reason").unionByName(
-        plan.industry.rejected.select(F.lit("industry").alias("dimension"), F.col("key").cast("string"), "reason")
-    )
     entered = [
-        dim.available.where(F.col("from_step") > ALWAYS).select(F.lit(name).alias("dimension"), "from_step")
+        dim.accepted.where(F.col("from_step") > ALWAYS).select(F.lit(name).alias("dimension"), "from_step")
         for name, dim in (("region", plan.region), ("industry", plan.industry), ("adjustment", plan.adjustment))
     ]
-    return LoadResult(
-        months=sorted(str(r["period"]) for r in plan.months.collect()),
-        new_regions=sizes["region_new"],
-        new_industries=sizes["industry_new"],
-        new_adjustments=sizes["adjustment_new"],
-        rejected_keys=rejected,
-        log_rows=n_log,
-        entered=reduce(DataFrame.unionByName, entered),
-    )
+    return LoadResult(months, plan.region.new, plan.industry.new, plan.adjustment.new, logged["n"], reduce(DataFrame.unionByName, entered))
 
 
 def store_dimension(warehouse: Warehouse, table: str, load: DimensionLoad) -> DataFrame:
@@ -248,7 +197,7 @@ def store_dimension(warehouse: Warehouse, table: str, load: DimensionLoad) -> Da
     Fails before the write if an id is null or repeated.  Keys that got no row
     are written with their reason beside the table, as ``rejected_keys``.
     """
-    new, _ = _materialise(load.new_rows, count=False)
+    new = load.new_rows.checkpoint()
     problems = _report(check_primary_key(conform_dimension(warehouse.read(table), new), ["id"]), lambda r: f"{table}: id {r['id']!r} null or repeated")
     if problems:
         raise IntegrityError("; ".join(problems))

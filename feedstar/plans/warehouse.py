@@ -17,10 +17,9 @@ types never depend on inference.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.config import (
@@ -32,6 +31,7 @@ from feedstar.config import (
     FILE_LOG_DDL,
     REJECT_DDL,
 )
+from feedstar.operators.joins import Passing
 
 REGION = "dim_province"
 INDUSTRY = "dim_naics"
@@ -67,6 +67,15 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def by_partition(rows: DataFrame, column: str) -> DataFrame:
+    """*rows* dealt by a partition column for a write, computed once.
+
+    Each value's rows meet in few tasks, so they make few files; adaptive
+    execution joins small values and splits a heavy one by its measured size.
+    """
+    return rows.hint("rebalance", F.col(column))
+
+
 class Warehouse:
     """Reads and writes the star's tables below ``root``."""
 
@@ -138,9 +147,7 @@ class Warehouse:
         out = conform(df, SCHEMAS[table])
         if table in PARTITIONS:
             col = PARTITIONS[table]
-            # Few files per partition, and a heavy partition still split.
-            out = out.repartitionByRange(F.col(col), *[F.col(c) for c in out.columns if c != col])
-            out.write.mode(mode).partitionBy(col).parquet(self.path(table))
+            by_partition(out, col).write.mode(mode).partitionBy(col).parquet(self.path(table))
         else:
             out.write.mode(mode).parquet(self.path(table))
 
@@ -170,26 +177,15 @@ class Warehouse:
         col = PARTITIONS[table]
         # The set of partitions written is observed during the write itself
         # (bounded: one value per partition), so the rows are computed once.
-        conformed = conform(df, SCHEMAS[table])
-        written = Observation(f"partitions_{table}_{uuid.uuid4().hex}")
-        observed = conformed.observe(written, F.collect_set(F.col(col)).alias("values"))
-        # Range partitioning on the partition column and then the other
-        # columns keeps each partition's rows in few contiguous tasks (few
-        # files) while the sampled bounds split a heavy month over several
-        # tasks, so no task has to write a whole skewed month.
-        others = [c for c in observed.columns if c != col]
+        passing = Passing(conform(df, SCHEMAS[table]), values=F.collect_set(col))
         (
-            observed.repartitionByRange(F.col(col), *[F.col(c) for c in others])
+            by_partition(passing.rows, col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(col)
             .parquet(self.path(table))
         )
-        try:
-            present = set(written.get.get("values") or [])
-        except Exception:
-            # No metrics when the optimiser proved the input empty.
-            present = {r[0] for r in conformed.select(col).distinct().collect()}
+        present = set(passing.get()["values"])
         empty = [v for v in values if v not in present]
         if empty:
             self._clear_partitions(table, empty)

@@ -19,6 +19,15 @@ class MissingColumnsError(ValueError):
         )
 
 
+class MissingHeadersError(MissingColumnsError):
+    """Raised when source files lack headers; ``files`` has each such file and what it lacks."""
+
+    def __init__(self, files: list[tuple[str, list[str]]]):
+        self.files = files
+        self.missing = sorted({header for _, missing in files for header in missing})
+        ValueError.__init__(self, "; ".join(f"{file} lacks the header(s) {', '.join(missing)}" for file, missing in files))
+
+
 def select_load_columns(df: DataFrame, columns: Iterable[str] = LOAD_COLUMNS) -> DataFrame:
     """Keeps the named columns, matched by name; any absent one is an error
     that names every absent column."""
