@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from feedstar.llm.batches import score_texts
 
+#: Attributes; quoted values may hold any character.
+ATTRIBUTES = r"""(?>=\s*"[^"]*"|=\s*'[^']*'|[^<>])*+"""
 #: Markup, comments and declarations; the content of raw-text elements goes with their start tag.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:\s[^<>]*)?)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9-]*)((?:[\s/]{ATTRIBUTES})?)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -61,6 +63,7 @@ class Node:
     parent: Node | None
     aside: bool = False
     named_aside: bool = False
+    in_article: bool = False
     parts: list[Node | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 1
@@ -98,7 +101,9 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                 break
             above = above.parent
         named = name in WRAPPERS or name not in ("html", "body", "article", "main") and names_aside(token[4])
-        node = Node(name, here, here.aside or name in ASIDE - WRAPPERS, named)
+        # An article's own header has its title and lead.
+        beside = name in ASIDE - WRAPPERS and not (name == "header" and here.in_article)
+        node = Node(name, here, here.aside or beside, named, here.in_article or name == "article")
         here.parts.append(node)
         nodes.append(node)
         if name not in VOID and not token[4].endswith("/"):
@@ -202,13 +207,20 @@ def parts_beside(here: Node, parts: list[Node | str], least: float, articles: bo
     def leads(part: Node | str) -> bool:
         return isinstance(part, Node) and part.name in HEADINGS or isinstance(part, str) and not part.strip()
 
+    def closes(part: Node | str) -> bool:
+        """Whether a paragraph in a block of its own ends the text, below the body, where a page's own notes stand."""
+        if isinstance(part, str):
+            return not part.strip()
+        inner = here.parent is not None and here.parent.name not in ("body", "html")
+        return inner and not part.aside and not part.link_chars and any(isinstance(x, Node) and x.name == "p" for x in part.parts)
+
     if articles:
         return [part for part in parts if belongs(part)]
     taken = [i for i, part in enumerate(parts) if belongs(part)]
     start, end = taken[0], taken[-1] + 1
     while start and (running(parts[start]) and running(parts[start - 1]) or leads(parts[start - 1])):
         start -= 1
-    while end < len(parts) and running(parts[end - 1]) and running(parts[end]):
+    while end < len(parts) and (running(parts[end - 1]) and running(parts[end]) or closes(parts[end])):
         end += 1
     return [part for part in parts[start:end] if part is here or not linked(part)]
 

@@ -55,8 +55,10 @@ def _bucket(step: int) -> Column:
     return F.shiftrightunsigned(F.shiftleft(F.col("hash"), BITS * step), 64 - BITS)
 
 
-def take_by_hash(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The words taken of each document, from ``key, source, size, hash`` rows and ``source_targets``.
+def source_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row a source: how often it is taken whole, and the hash below which once more.
+
+    *sizes* are ``source, size, hash`` rows and *targets* those of ``source_targets``.
 
     Whole multiples of a source are taken of all its documents; the rest of
     the target is one more copy of those below the source's threshold.
@@ -67,8 +69,8 @@ def take_by_hash(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("source").isNull().alias("no_source"), F.coalesce("source", F.lit("")).alias("name"), "source_size", "target", "copies",
         (F.col("target") - F.col("copies") * F.col("source_size")).alias("rest"), F.lit(0).cast("long").alias("prefix"),
     )
-    sizes = sizes.withColumns({"no_source": F.col("source").isNull(), "name": F.coalesce("source", F.lit(""))})
     keys = ["no_source", "name"]
+    sizes = _named(sizes)
     for step in range(PASSES):
         # At most 2^BITS rows a source reach the running sum.
         inside = sizes.join(small_side(state.select(*keys, "prefix", "rest")), keys)
@@ -85,22 +87,49 @@ def take_by_hash(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             (F.col("rest") - F.coalesce("end.below", F.lit(0))).alias("rest"),
             (F.col("prefix") * 2**BITS + F.coalesce("end.bucket", F.lit(0))).alias("prefix"),
         ).checkpoint()
+    return state
+
+
+def _named(sizes: DataFrame) -> DataFrame:
+    return sizes.withColumns({"no_source": F.col("source").isNull(), "name": F.coalesce("source", F.lit(""))})
+
+
+def take_by_hash(sizes: DataFrame, state: DataFrame) -> DataFrame:
+    """*sizes* (``source, size, hash`` and others) with the ``times`` each is taken, and the words ``taken``, by ``source_thresholds``."""
     # What shares the last prefix is one document; take it if that comes closer to the target.
     at_end = F.shiftrightunsigned("hash", 64 - BITS * PASSES)
     extra = (at_end < F.col("prefix")) | ((at_end == F.col("prefix")) & (F.col("rest") * 2 >= F.col("size")))
     times = F.col("copies") + F.when(extra & (F.col("copies") * F.col("source_size") < F.col("target")), 1).otherwise(0)
-    return sizes.join(small_side(state), keys).withColumn("times", times.cast("int")).withColumn("taken", F.col("times") * F.col("size")).drop(*keys, "copies", "rest", "prefix")
+    keys = ["no_source", "name"]
+    return _named(sizes).join(small_side(state), keys).withColumn("times", times.cast("int")).withColumn("taken", F.col("times") * F.col("size")).drop(*keys, "copies", "rest", "prefix")
+
+
+def _hash(key: str, text: str) -> Column:
+    """Of the key or, without one, of the text; so reruns agree."""
+    return F.when(F.col(key).isNull(), F.xxhash64(F.lit(0), F.col(text))).otherwise(F.xxhash64(F.col(key)))
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", total_share: float = 1.5, most_copies: int = 2) -> DataFrame:
     """One row a document: its key, ``source``, ``size`` in words, ``source_size``, ``target`` of its source, ``times`` and words ``taken``.
 
-    The document's hash covers its key alone, so reruns agree and rows that
-    repeat a key are taken together.  Null and empty texts have size 0; a null
+    The document's hash covers its key or, without one, its text, so reruns
+    agree and rows that repeat a key are taken together.  Null and empty texts have size 0; a null
     source is a source of its own.  An empty table gives an empty result.
     """
     sizes = docs.select(
-        F.col(key).alias("key"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), F.xxhash64(F.col(key)).alias("hash")
+        F.col(key).alias("key"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), _hash(key, text).alias("hash")
     ).checkpoint()
-    taken = take_by_hash(sizes, source_targets(sizes, total_share, most_copies))
+    taken = take_by_hash(sizes, source_thresholds(sizes, source_targets(sizes, total_share, most_copies)))
     return taken.select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", "times", "taken")
+
+
+def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", total_share: float = 1.5, most_copies: int = 2) -> DataFrame:
+    """*docs* as the mix has them: each row as often as ``mix_sources`` says, or not at all.
+
+    One pass counts words and one takes rows by their source's threshold; the
+    texts never move.
+    """
+    measured = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), _hash(key, text).alias("hash"))
+    sizes = measured.drop("row").checkpoint()
+    taken = take_by_hash(measured, source_thresholds(sizes, source_targets(sizes, total_share, most_copies))).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -49,7 +49,7 @@ def assign_shards(docs: DataFrame, shards: list[str], key: str = "doc_id", slots
     broadcast and *docs* never move.  Rows with equal keys share a shard; rows
     without a key are spread by their other columns.
     """
-    others = [F.col(f"`{name}`") for name, kind in docs.dtypes if name not in (key, "shard") and not kind.startswith(("map", "variant"))]
+    others = [F.col(f"`{name}`") for name, kind in docs.dtypes if name not in (key, "shard") and "map<" not in kind and "variant" not in kind]
     hashed = F.when(F.col(key).isNull(), F.xxhash64(*others) if others else F.lit(0)).otherwise(F.xxhash64(F.col(key)))
     table = slot_table(docs.sparkSession, shards, slots).withColumnRenamed("slot", "_slot")
     placed = docs.drop("shard").withColumn("_hash_slot", F.pmod(hashed, F.lit(slots)).cast("int"))

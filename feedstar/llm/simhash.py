@@ -139,6 +139,13 @@ def link_fingerprints(bits: DataFrame, radius: int, tile: int = TILE) -> DataFra
     return compared.mapInArrow(partial(_link_tiles, radius), "a long, b long")
 
 
+def _marked(docs: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
+    """``key, text_hash, bits`` of every document."""
+    shared_folder(docs.sparkSession)
+    scored = score_texts(F.col(text), "bits long", partial(_build, shingle))
+    return docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"), scored.alias("found")).select("key", "text_hash", "found.bits").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
     """One row a document: its key, ``bits`` (its fingerprint) and ``component_id``, the least key of its group.
 
@@ -148,9 +155,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     linked like any other.  A null key belongs to its group but names it only
     if the group has no other key.
     """
-    shared_folder(docs.sparkSession)
-    scored = score_texts(F.col(text), "bits long", partial(_build, shingle))
-    marked = docs.select(F.col(key).alias("key"), scored.alias("found")).select("key", "found.bits").checkpoint()
+    marked = _marked(docs, key, text, shingle)
     distinct = marked.groupBy("bits").agg(F.min("key").alias("least")).checkpoint()
     groups = connected_components(link_fingerprints(distinct, radius))
     linked = distinct.join(groups, distinct["bits"] == groups["node"], "left").select("bits", "least", F.coalesce("component", "bits").alias("component"))
@@ -162,9 +167,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
     """*docs* without near duplicates: of each group the row with the least key stays.
 
-    Rows that repeat the least key stay as one.  Rows without a key can't be
-    told apart, so all of them stay.
+    Rows are told apart by key and text, so different texts under one key, or
+    without a key, are judged each by itself.  A row without a key stays only
+    if its group has none with one.  Of equal rows one stays.
     """
-    found = near_duplicates(docs.where(F.col(key).isNotNull()), key, text, shingle, radius)
-    kept = found.select(F.col("component_id").alias(key)).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns).unionByName(docs.where(F.col(key).isNull()))
+    marked = _marked(docs, key, text, shingle)
+    distinct = marked.select("bits").distinct().checkpoint()
+    groups = connected_components(link_fingerprints(distinct, radius))
+    linked = marked.groupBy("bits").agg(F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "text_hash")).alias("least"))
+    first = linked.join(groups, linked["bits"] == groups["node"], "left").groupBy(F.coalesce("component", "bits").alias("group")).agg(F.min("least").alias("least"))
+    kept = first.select("least.no_key", "least.key", "least.text_hash")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"))
+    # Null keys are equal here; the flag keeps them apart from real ones.
+    blank = F.lit(0).cast(docs.schema[key].dataType)
+    names = ["no_key", "key", "text_hash"]
+    rows, kept = (x.withColumn("key", F.coalesce("key", blank)) for x in (rows, kept))
+    return rows.join(kept, names, "left_semi").dropDuplicates(names).select("row.*")

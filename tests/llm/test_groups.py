@@ -72,7 +72,7 @@ def test_near_duplicates_against_all_pairs(spark):
     loose = spark.createDataFrame([(None, long, "x"), (None, long, "x"), (13, long, "x")], docs.schema)
     kept = keep_one_of_each(docs.union(loose))
     assert kept.columns == docs.columns
-    assert Counter(row[0] for row in kept.collect()) == Counter({None: 2} | {i: 1 for i in set(least.values())})
+    assert Counter(row[0] for row in kept.collect()) == Counter(set(least.values()))
     assert near_duplicates(docs.limit(0)).count() == 0
 
 

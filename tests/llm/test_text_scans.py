@@ -1,13 +1,15 @@
 """Personal data, secrets, licences, page texts, benchmark leaks and quality against plain restatements."""
 
 import hashlib
+import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedstar.llm.char_tagger import labelled_examples, trained_tagger
-from feedstar.llm.decontamination import find_leaks, fold
+from feedstar.llm.decontamination import PassageIndex, find_leaks, fold
 from feedstar.llm.license_scan import find_licenses
 from feedstar.llm.main_text import extract_main_text
 from feedstar.llm.personal_data import find_personal_data
@@ -149,7 +151,7 @@ def test_benchmark_leaks(spark):
     texts = [None, "", item.upper(), f"{other}\n{edited} {other}", item[:60], other, "yes", "yes indeed"]
     benchmark = spark.createDataFrame([(5, item), (6, None), (None, item), (7, "Yes"), (8, "")], "item_id long, text string")
     found = by_id(find_leaks(rows(spark, texts), benchmark), "leaks")
-    assert {i: [leak["item"] for leak in leaks] for i, (leaks,) in found.items()} == {0: [], 1: [], 2: [5], 3: [5], 4: [], 5: [], 6: [7], 7: []}
+    assert {i: [leak["item"] for leak in leaks] for i, (leaks,) in found.items()} == {0: [], 1: [], 2: [5], 3: [5], 4: [5], 5: [], 6: [7], 7: [7]}
     leak = found[3][0][0]
     assert leak["edits"] == 2 and fold(texts[3])[leak["start"] : leak["end"]] == fold(edited)
     nothing = find_leaks(rows(spark, texts), benchmark.limit(0))
@@ -194,3 +196,51 @@ def test_empty_table_and_repeated_rows(spark, scan):
     docs = rows(spark, ["token=abcdefgh1 under the MIT license, a@b.cc"])
     assert scan(docs.limit(0)).count() == 0
     assert scan(docs.union(docs)).distinct().count() == 1
+
+
+def test_common_openings_cost_no_time():
+    opening = "please answer the following question about"
+    items = [(i, f"{opening} {hashlib.sha256(str(i).encode()).hexdigest()}{i}") for i in range(10_000)]
+    index = PassageIndex(items)
+    began = time.process_time()
+    assert index.leaks(f"{opening} " * 100) == []
+    assert time.process_time() - began < 1
+    assert [leak[0] for leak in index.leaks("so " + items[77][1][20:95])] == [77]
+
+
+def edits_within(wanted, text):
+    """The least edits that turn any part of *text* into *wanted*, by the whole edit matrix."""
+    row = [0] * (len(text) + 1)
+    for i, x in enumerate(wanted, 1):
+        row, above = [i], row
+        for j, y in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return min(row)
+
+
+def test_passages_against_edit_distance():
+    rng = random.Random(3)
+    item = "".join(rng.choice("abcde fgh") for _ in range(60)).strip().replace("  ", "a ")
+    index, size = PassageIndex([(1, item)]), len(fold(item))
+    for _ in range(300):
+        text = list(fold(item))
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randrange(2)] = rng.choice(["", "x", "b"])
+        text = fold("lead " + "".join(text) + " end")
+        edits = edits_within(fold(item), text)
+        assert [leak[3] for leak in index.leaks(text)] == ([edits] if edits <= size // 24 else [])
+
+
+def test_page_texts_with_odd_markup(spark):
+    text = "<p>" + "The river runs down to a small town. " * 9 + "</p>"
+    line = text[3:-4].strip()
+    pages = [
+        f"<body><article><img alt=\"a > b < c\" src=x><a title='1 > 2'></a>{text}</article></body>",
+        f"<body><header>Site</header><article><header><h1>Title</h1><p>Lead.</p></header>{text}</article></body>",
+        f"<body><div><div>{text}{text}</div><div><p>It ends here.</p></div></div><div>Some firm</div></body>",
+        f'<body><article><img alt="never closed>{text}</article></body>',
+    ]
+    found = by_id(extract_main_text(spark.createDataFrame(list(enumerate(pages)), "doc_id long, html string")), "text")
+    assert [found[i][0] for i in range(3)] == [line, f"Title\n\nLead.\n\n{line}", f"{line}\n\n{line}\n\nIt ends here."]
+    assert "<" not in found[3][0]
