@@ -1,7 +1,9 @@
 """Streaming monitors and the landing-folder stream."""
 
 import datetime as dt
+import glob
 import os
+import shutil
 
 from builders import feed, lookup
 from feedstar.operators.clean import stage_row_counts
@@ -15,6 +17,9 @@ from feedstar.streaming.star_stream import StreamingStarLoad, stream_feed
 from test_loads import ROWS, seeded, tables
 
 T = dt.datetime(2027, 1, 1)
+# Made up for the tests.
+ORPHAN = ("2020-01", "Nowhere", "X99", "Unadjusted", "Food [311]", "5")
+LATE = [("2020-01", "North", "X35", "Unadjusted", "Food [311]", "77"), ORPHAN]
 
 
 def test_stage_counts_resume_without_counting_twice(spark, scratch):
@@ -35,18 +40,42 @@ def test_stage_counts_resume_without_counting_twice(spark, scratch):
     assert got == want
 
 
-def test_landing_stream_equals_backfill(spark, scratch):
+def test_landing_stream_loads_and_archives_every_file(spark, scratch):
     rows = [r for r in ROWS if r[0] != "2020-13"]
     f = feed(spark, rows)
-    landing = scratch + "/landing"
+    landing, late = scratch + "/landing", scratch + "/late"
     extract_backfill(Warehouse(spark, scratch + "/x").create(), f, landing, "2020-01", T)
+    extract_backfill(Warehouse(spark, scratch + "/y").create(), feed(spark, rows[:3] + LATE), late, "2020-01", T)
     w = seeded(spark, scratch + "/w")
-    load_landing_stream(spark, StreamingStarLoad(w, lookup(spark), T, file_names="file"), landing, scratch + "/ck")
+
+    def arrive(batch_id, step):
+        if (batch_id, step) == (1, "facts"):
+            for path in glob.glob(late + "/**/*.csv", recursive=True):
+                shutil.copy(path, path.replace(late, landing))
+
+    loader = StreamingStarLoad(w, lookup(spark), T, file_names="file", on_step=arrive)
+    load_landing_stream(spark, loader, landing, scratch + "/ck", scratch + "/archive")
     b = seeded(spark, scratch + "/b")
-    star_load(b, f, lookup(spark), T)
+    star_load(b, feed(spark, rows + rows[:3] + LATE), lookup(spark), T)
     got, want = tables(w), tables(b)
     for t in (wh.REGION, wh.INDUSTRY, wh.ADJUSTMENT, wh.FACTS, wh.REJECTS):
         assert got[t] == want[t], t
     logged = sorted((r["date_sales"], r["file_name"][:5]) for r in w.log().collect())
-    assert [p for p, _ in logged] == ["2020-01", "2020-02", "2020-03"]
-    assert os.path.isdir(landing)
+    assert [p for p, _ in logged] == ["2020-01", "2020-01", "2020-02", "2020-03"]
+    assert not glob.glob(landing + "/**/*.csv", recursive=True)
+    assert len(glob.glob(scratch + "/archive/**/*.csv", recursive=True)) == 4
+
+
+def test_batch_with_known_keys_reads_no_earlier_rows(spark, scratch):
+    batches = [ROWS[:3] + [ORPHAN], [("2020-01", "North", "X35", "Unadjusted", "Food [311]", "55"), ROWS[0], ORPHAN], [("2020-02", "North", "X35", "Unadjusted", "Food [311]", "1")]]
+    w = seeded(spark, scratch + "/w")
+    loader = StreamingStarLoad(w, lookup(spark), T)
+    for batch_id, rows in enumerate(batches):
+        # Rows staged by earlier batches are moved out of sight.
+        if batch_id:
+            os.rename(w.root + "/_stream/staged", f"{scratch}/hidden-{batch_id}")
+        loader(feed(spark, rows), batch_id)
+        loader(feed(spark, rows), batch_id)
+    b = seeded(spark, scratch + "/b")
+    star_load(b, feed(spark, [row for rows in batches for row in rows]), lookup(spark), T)
+    assert tables(w) == tables(b)
