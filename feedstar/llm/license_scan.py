@@ -30,6 +30,11 @@ NOTICES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "proprietary",
 }
+#: Words that name the licence of a notice; edits may not change them.  Other notices are known by their text alone.
+NAMES = {
+    "mit": ("mit",), "apache": ("apache",), "gpl": ("gnu general public",), "lgpl": ("lesser general public",), "mpl": ("mozilla",),
+    "cc-by-nc": ("cc by nc",), "cc-by-sa": ("cc by sa",), "cc-by": ("creative commons attribution 4",), "unlicense": ("public domain",),
+}
 #: Separators become spaces and A-Z lower case; digits, letters and all bytes above 127 are kept.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
@@ -63,6 +68,7 @@ class NoticeSearch:
 
     def __init__(self, notices: dict[str, str], chars_per_edit: int) -> None:
         self.notices = [(n, label, max(1, len(n) // chars_per_edit)) for n, label in notices.items()]
+        self.names = [[name for name in NAMES.get(label, ()) if f" {name} " in f" {n} "] for n, label in notices.items()]
         self.patterns = [regex.compile(f"(?b)(?:{regex.escape(n)}){{e<={k}}}") for n, _, k in self.notices]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (notice, _, edits) in enumerate(self.notices):
@@ -74,6 +80,11 @@ class NoticeSearch:
             self.seeds.add_word(piece, (len(piece), uses))
         self.seeds.make_automaton()
 
+    def named(self, words: str, match: regex.Match, notice: int) -> bool:
+        """The place holds, as whole words, what names the notice's licence."""
+        place = words[words.rfind(" ", 0, match.start() + 1) : words.find(" ", match.end() - 1) + 1]
+        return all(f" {name} " in place for name in self.names[notice])
+
     def search(self, words: str) -> list[tuple[int, int, int, int]]:
         """(start, end, notice index, edits) of the verified notices; of overlapping ones the closest."""
         diagonals: dict[int, list[int]] = {}
@@ -88,7 +99,7 @@ class NoticeSearch:
                 if start < done:
                     continue
                 match = self.patterns[i].search(words, max(0, start - edits), start + len(notice) + 2 * edits)
-                if match:
+                if match and self.named(words, match, i):
                     found.append((match.start(), match.end(), i, sum(match.fuzzy_counts)))
                     done = match.end()
         kept: list[tuple[int, int, int, int]] = []
@@ -142,7 +153,8 @@ def find_licenses(docs: DataFrame, text: str = "text", chars_per_edit: int = 12)
     ``base_labels`` for the exact phrases; ``labels`` (with those of the
     notices), ``score`` (1 for an exact phrase, else the share of the best
     notice left unedited) and ``notices`` (their word spans and edits).  A
-    notice may differ by one edit for each *chars_per_edit* characters.
+    notice may differ by one edit for each *chars_per_edit* characters, but not
+    in the words that name its licence.
 
     Null and empty texts have no words, labels or places.
     """

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 import time
 
 import pytest
@@ -96,6 +97,27 @@ def test_secrets_of_letters_only(spark):
     assert [found[i][0] for i in range(4)] == ["novel:7:27", "", "", ""]
 
 
+def test_ordinary_names_are_no_secrets(spark):
+    names = [
+        "user_profile_service_v2", "customer_subscription_total", "/v1/customer-subscription-upgrade", "getUserAccountSettings", "refresh_token_rotation_enabled",
+        "monthly_recurring_revenue_report", "my-company-frontend-assets", "invoice_line_item_discounts",
+    ]
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=20 + i % 50)) for i in range(200)]
+    around = ["the api token of {} is kept", "bearer {}", "call {} with the secret from the vault", "secret {0} and again {0}"]
+    texts = [a.format(x) for x in names + keys for a in around]
+    found = by_id(find_secrets(rows(spark, texts)), "spans")
+    reported = [i // len(around) for i in range(len(texts)) if "novel" in found[i][0]]
+    assert not [names[i] for i in reported if i < len(names)]
+    assert len(reported) >= 0.99 * len(keys) * len(around)
+
+
+def test_other_licenses_are_not_mislabelled(spark):
+    texts = ["released under the MPL license", "released under the NIST license", "licensed under CC BY ND 4.0", "Relased undr the MIT license", "licensd under CC BY NC 4.0"]
+    found = by_id(find_licenses(rows(spark, texts)), "labels")
+    assert [found[i][0] for i in range(5)] == ["", "", "", "mit", "cc-by-nc"]
+
+
 def test_licenses(spark):
     texts = [None, "", "Released under the MIT-License. MIT license", "Relased under the MIT Licence!", "all rights reserved", "permit licensees", "LICENSED UNDER CC BY-SA 4.0"]
     found = by_id(find_licenses(rows(spark, texts)), "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
