@@ -6,6 +6,7 @@ import os
 import shutil
 
 from builders import feed, lookup
+from feedstar import jobs
 from feedstar.operators.clean import stage_row_counts
 from feedstar.plans import warehouse as wh
 from feedstar.plans.extract import extract_backfill
@@ -40,6 +41,14 @@ def test_stage_counts_resume_without_counting_twice(spark, scratch):
     assert got == want
 
 
+def test_a_table_of_many_files_is_streamed(spark, scratch):
+    f = feed(spark, ROWS)
+    f.repartition(5).write.parquet(f"{scratch}/sales_feed.parquet")
+    got, want = jobs.stream_stage_counts(spark, scratch), stage_row_counts(f)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
+
+
 def test_landing_stream_loads_and_archives_every_file(spark, scratch):
     rows = [r for r in ROWS if r[0] != "2020-13"]
     f = feed(spark, rows)
