@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from builders import EDGE_ROWS, empty_state, feed, lookup
+from feedstar.functions import finite_number
 from feedstar.operators import clean, star
 from feedstar.operators.loadplan import WarehouseState, plan_load
 from feedstar.sources.feed import MissingColumnsError, select_load_columns, to_loader_names
@@ -82,3 +83,17 @@ def test_typed_feed_nulls_for_tokens(spark):
     f = feed(spark, [("NA", "North", "", "Unadjusted", "NULL", "nan")])
     r = clean.typed_feed(f).first()
     assert (r["date_sales"], r["id_province"], r["id_naics"], r["name_naics"], r["value"]) == (None, None, None, None, None)
+
+
+def test_keys_are_derived_once_per_label_and_month(spark):
+    # Made up for the test: one series with a new value in every row.
+    rows = [("2020-01", "North", "X35", "Unadjusted", " Food  [311]", str(n)) for n in range(50)]
+    found = clean.labels_by_month(clean.clean_batch(feed(spark, rows)), "naics")
+    assert [(r["id_naics"], r["name_naics"], str(r["date_sales"])) for r in found.collect()] == [("311", "Food", "2020-01-01")]
+
+
+def test_long_padded_and_overflowing_numbers(spark):
+    # Made up for the test.
+    texts = ["12.5", " 12.5\t", "1" * 120, "9" * 400, "1e400", "-1e2", ".5", "1d", "inf", None]
+    found = [r[0] for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING").orderBy("i").select(finite_number("t")).collect()]
+    assert found == [12.5, 12.5, float("1" * 120), None, None, -100.0, 0.5, None, None, None]
