@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import EDGE_ROWS, empty_state, feed, lookup
 from feedstar import jobs
+from feedstar.operators.clean import clean_batch
 from feedstar.operators.facts import accept_facts
 from feedstar.operators.loadplan import WarehouseState, plan_load
 from feedstar.operators.star import resolve_adjustment, staged_facts
@@ -44,3 +45,8 @@ def test_dimension_joins_broadcast_when_size_is_known(spark):
     facts = accept_facts(resolved, plan.region.available, plan.industry.available, 3, 4)
     text = plan_text(facts)
     assert text.count("BroadcastHashJoin") >= 3
+
+
+def test_tasks_that_read_the_feed_hold_no_rows_to_find_copies(spark):
+    before_shuffle = plan_text(clean_batch(feed(spark, EDGE_ROWS))).partition("Exchange")[2]
+    assert before_shuffle and "Aggregate" not in before_shuffle
