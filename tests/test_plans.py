@@ -9,7 +9,7 @@ from builders import EDGE_ROWS, empty_state, feed, lookup
 from feedstar import jobs
 from feedstar.operators.clean import clean_batch
 from feedstar.operators.facts import accept_facts
-from feedstar.operators.loadplan import WarehouseState, plan_load
+from feedstar.operators.loadplan import WarehouseState, plan_load, series_members
 from feedstar.operators.star import resolve_adjustment, staged_facts
 from feedstar.plans import warehouse as wh
 from feedstar.plans.warehouse import Warehouse
@@ -50,3 +50,12 @@ def test_dimension_joins_broadcast_when_size_is_known(spark):
 def test_tasks_that_read_the_feed_hold_no_rows_to_find_copies(spark):
     before_shuffle = plan_text(clean_batch(feed(spark, EDGE_ROWS))).partition("Exchange")[2]
     assert before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_first_months_are_found_without_sorting_the_feed(spark):
+    assert "SortAggregate" not in plan_text(series_members(feed(spark, EDGE_ROWS)))
+
+
+def test_resolved_facts_are_shuffled_without_labels(spark, data_dir):
+    text = plan_text(jobs.resolve_fact_keys(spark, os.path.join(data_dir, "sf0.001")))
+    assert not any("Exchange hashpartitioning(date_sales" in line and "seasonal_adjustment" in line for line in text.splitlines())
