@@ -56,6 +56,11 @@ def test_first_months_are_found_without_sorting_the_feed(spark):
     assert "SortAggregate" not in plan_text(series_members(feed(spark, EDGE_ROWS)))
 
 
+def test_growth_report_shuffles_facts_once(spark, data_dir):
+    text = plan_text(jobs.year_over_year_growth(spark, os.path.join(data_dir, "sf0.001")))
+    assert sum("Exchange" in line and "date_sales" in line for line in text.splitlines()) == 1
+
+
 def test_resolved_facts_are_shuffled_without_labels(spark, data_dir):
     text = plan_text(jobs.resolve_fact_keys(spark, os.path.join(data_dir, "sf0.001")))
     assert not any("Exchange hashpartitioning(date_sales" in line and "seasonal_adjustment" in line for line in text.splitlines())
