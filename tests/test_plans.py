@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from builders import EDGE_ROWS, empty_state, feed, lookup
 from feedstar import jobs
-from feedstar.operators.clean import clean_batch
+from feedstar.operators.checks import overlong_values
+from feedstar.operators.clean import clean_batch, with_keys
 from feedstar.operators.facts import accept_facts
 from feedstar.operators.loadplan import WarehouseState, plan_load, series_members
 from feedstar.operators.star import resolve_adjustment, staged_facts
@@ -64,3 +65,8 @@ def test_growth_report_shuffles_facts_once(spark, data_dir):
 def test_resolved_facts_are_shuffled_without_labels(spark, data_dir):
     text = plan_text(jobs.resolve_fact_keys(spark, os.path.join(data_dir, "sf0.001")))
     assert not any("Exchange hashpartitioning(date_sales" in line and "seasonal_adjustment" in line for line in text.splitlines())
+
+
+def test_width_check_reads_clean_rows_once(spark):
+    text = plan_text(overlong_values(with_keys(clean_batch(feed(spark, EDGE_ROWS))), lookup(spark)))
+    assert sum("Exchange" in line and "dguid" in line for line in text.splitlines()) == 1
