@@ -13,6 +13,7 @@ from feedstar.operators.facts import accept_facts
 from feedstar.operators.loadplan import WarehouseState, plan_load, series_members
 from feedstar.operators.star import resolve_adjustment, staged_facts
 from feedstar.plans import warehouse as wh
+from feedstar.plans.load import star_load
 from feedstar.plans.warehouse import Warehouse
 
 
@@ -70,3 +71,20 @@ def test_resolved_facts_are_shuffled_without_labels(spark, data_dir):
 def test_width_check_reads_clean_rows_once(spark):
     text = plan_text(overlong_values(with_keys(clean_batch(feed(spark, EDGE_ROWS))), lookup(spark)))
     assert sum("Exchange" in line and "dguid" in line for line in text.splitlines()) == 1
+
+
+class WatchedWarehouse(Warehouse):
+    """Notes how the facts that it stores are worked out."""
+
+    def replace_partitions(self, table, df, values):
+        if table == wh.FACTS:
+            self.fact_plan = plan_text(df)
+        super().replace_partitions(table, df, values)
+
+
+def test_load_reads_needed_columns_and_shuffles_no_labels(spark, scratch):
+    w = WatchedWarehouse(spark, scratch + "/w").create()
+    star_load(w, feed(spark, EDGE_ROWS), lookup(spark), dt.datetime(2027, 1, 1))
+    scan = next(line for line in w.fact_plan.splitlines() if "FileScan parquet" in line and "naics" in line)
+    assert "geo" not in scan.partition("ReadSchema")[2]
+    assert not any("Exchange hashpartitioning" in line and "date_sales" in line and "seasonal_adjustment" in line for line in w.fact_plan.splitlines())
