@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from builders import EDGE_ROWS, empty_state, feed, lookup
 from feedstar import jobs
 from feedstar.operators.checks import overlong_values
+from feedstar.operators import star
 from feedstar.operators.clean import clean_batch, with_keys
 from feedstar.operators.facts import accept_facts
-from feedstar.operators.loadplan import WarehouseState, plan_load, series_members
+from feedstar.operators.loadplan import WarehouseState, feed_star, plan_load, series_members
 from feedstar.operators.star import resolve_adjustment, staged_facts
 from feedstar.plans import warehouse as wh
 from feedstar.plans.load import star_load
@@ -88,3 +89,14 @@ def test_load_reads_needed_columns_and_shuffles_no_labels(spark, scratch):
     scan = next(line for line in w.fact_plan.splitlines() if "FileScan parquet" in line and "naics" in line)
     assert "geo" not in scan.partition("ReadSchema")[2]
     assert not any("Exchange hashpartitioning" in line and "date_sales" in line and "seasonal_adjustment" in line for line in w.fact_plan.splitlines())
+
+
+def test_tasks_that_look_for_copies_of_facts_grow_in_number_and_not_in_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(star, "FACTS_PER_TASK", 2)
+    rows = feed(spark, [("2020-01", "North", "X35", "Unadjusted", f"Goods [{code}]", "1") for code in range(100, 140)])
+    w = WatchedWarehouse(spark, scratch + "/w").create()
+    star_load(w, rows, lookup(spark), dt.datetime(2027, 1, 1))
+    report = feed_star(rows, lookup(spark), WarehouseState(w.region(), w.industry(), w.adjustment(), w.log())).facts
+    for text in (w.fact_plan, plan_text(report)):
+        assert any("Exchange hashpartitioning(date_sales" in line and ", 20)" in line for line in text.splitlines())
+    assert w.facts().count() == report.count() == 40
